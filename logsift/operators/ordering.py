@@ -1,10 +1,16 @@
 """Exact positions and running totals in a global order, without hot tasks.
 
 A window ordered over a whole table (or over one dominant group) runs in a
-single task.  Here rows are instead range-partitioned on the full sort key,
-so even a group holding most of the rows is cut into balanced blocks.  Each
-block is numbered and totalled on its own; a tiny table of block totals
-gives each block its offset, and the offset is added back.
+single task.  Here the order is cut into bounded blocks instead: each block
+is numbered and totalled on its own, a small table of block totals gives
+every block its offset, and the offset is added back.
+
+Blocks must be assigned once and for all, or the totals would not match the
+numbering.  Callers either pass a ``bucket`` expression that is monotone in
+the order and bounded in size (dense line numbers, uniform hashes, value
+ranges between quantiles), or let the rows be range-partitioned on the full
+sort key; that layout is checkpointed to the shared checkpoint folder so
+both uses read the same blocks.
 """
 
 from __future__ import annotations
@@ -14,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.session import ensure_checkpoint_dir
+
 _BLOCK = "_blk"
 
 
@@ -23,26 +31,35 @@ def _num_blocks(df: DataFrame, blocks: int | None) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def range_blocks(df: DataFrame, keys: Sequence[Column], blocks: int | None = None) -> DataFrame:
+    """``df`` with a block number from range partitioning on ``keys``, materialised once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_num_blocks(df, blocks), *keys).withColumn(_BLOCK, F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[Column | str],
     sum_cols: Sequence[str] = (),
+    bucket: Column | None = None,
     blocks: int | None = None,
     position_col: str = "_pos",
 ) -> DataFrame:
     """Add the 0-based position of each row in its group and inclusive running sums.
 
-    ``order_cols`` must order the rows of a group totally (add a unique key
-    as the last column).  For every ``c`` in ``sum_cols`` a column
-    ``cum_<c>`` holds the sum of ``c`` over the rows of the group up to and
-    including the current one.  The explicit partition count keeps block
-    numbers stable: adaptive execution never coalesces such a shuffle.
+    ``order_cols`` must order the rows of a group totally (end with a unique
+    key).  For every ``c`` in ``sum_cols`` a column ``cum_<c>`` holds the
+    sum of ``c`` over the rows of the group up to and including the current
+    one.  ``bucket``, if given, must never decrease along the order.
     """
     group_cols = list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(_num_blocks(df, blocks), *[F.col(g) for g in group_cols], *order)
-              .withColumn(_BLOCK, F.spark_partition_id()))
+    if bucket is None:
+        ranged = range_blocks(df, [*[F.col(g) for g in group_cols], *order], blocks)
+    else:
+        ranged = df.withColumn(_BLOCK, bucket.cast("long"))
     in_block = Window.partitionBy(_BLOCK, *group_cols).orderBy(*order)
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_lpos", F.row_number().over(in_block) - 1)
@@ -66,6 +83,22 @@ def running_totals(
     return out.drop(*drop)
 
 
+def quantile_bucket(df: DataFrame, value_col: str, buckets: int = 256, rel_error: float = 1e-3) -> Column:
+    """A bucket number monotone in ``value_col``, splitting its rows into similar shares.
+
+    The split points are approximate quantiles, fetched once (at most
+    ``buckets`` numbers reach the driver); the bucket is then found by a
+    JVM-side binary search.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(v for v in df.approxQuantile(value_col, probs, rel_error) if v is not None))
+    if not cuts:
+        return F.lit(0)
+    arr = F.array(*[F.lit(float(c)) for c in cuts])
+    # number of cut points <= value: a monotone bucket index
+    return F.size(F.filter(arr, lambda c: c <= F.col(value_col)))
+
+
 def order_statistics(long_values: DataFrame, group_col: str, value_col: str,
                      probabilities: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
@@ -74,23 +107,20 @@ def order_statistics(long_values: DataFrame, group_col: str, value_col: str,
     Returns one row per group with a column ``q<k>`` per probability, where
     q = v[lo] + (h - lo) * (v[hi] - v[lo]), h = (n - 1) * p.
     """
-    ranked = running_totals(
-        long_values.select(group_col, value_col,
-                           F.monotonically_increasing_id().alias("_tie")),
-        [group_col], [value_col, "_tie"])
+    values = long_values.select(group_col, F.col(value_col).cast("double").alias(value_col),
+                                F.xxhash64(F.monotonically_increasing_id()).alias("_tie"))
+    ranked = running_totals(values, [group_col], [value_col, "_tie"],
+                            bucket=quantile_bucket(values, value_col))
     sizes = long_values.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = []
+    wanted = None
     for i, p in enumerate(probabilities):
         h = (F.col("_n") - 1) * F.lit(float(p))
-        wanted.append(sizes.select(group_col, F.lit(i).alias("_q"), h.alias("_h"),
-                                   F.floor(h).cast("long").alias("_lo"),
-                                   F.ceil(h).cast("long").alias("_hi")))
-    want = wanted[0]
-    for w in wanted[1:]:
-        want = want.unionByName(w)
+        part = sizes.select(group_col, F.lit(i).alias("_q"), h.alias("_h"),
+                            F.floor(h).cast("long").alias("_lo"), F.ceil(h).cast("long").alias("_hi"))
+        wanted = part if wanted is None else wanted.unionByName(part)
     lo = ranked.select(group_col, F.col("_pos").alias("_lo"), F.col(value_col).alias("_vlo"))
     hi = ranked.select(group_col, F.col("_pos").alias("_hi"), F.col(value_col).alias("_vhi"))
-    picked = (want.join(lo, [group_col, "_lo"]).join(hi, [group_col, "_hi"])
+    picked = (wanted.join(lo, [group_col, "_lo"]).join(hi, [group_col, "_hi"])
               .withColumn("_v", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))))
     return (picked.groupBy(group_col).pivot("_q", list(range(len(probabilities))))
             .agg(F.first("_v"))
