@@ -31,6 +31,12 @@ def _num_blocks(df: DataFrame, blocks: int | None) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def range_blocks(df: DataFrame, keys: Sequence[Column], blocks: int | None = None) -> DataFrame:
     """``df`` with a block number from range partitioning on ``keys``, materialised once."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -79,8 +85,7 @@ def running_totals(
     out = joined.withColumn(position_col, (F.col("_off") + F.col("_lpos")).cast("long"))
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_boff_{c}") + F.col(f"_lcum_{c}"))
-    drop = [_BLOCK, "_lpos", "_off"] + [f"_lcum_{c}" for c in sum_cols] + [f"_boff_{c}" for c in sum_cols]
-    return out.drop(*drop)
+    return out.select(*df.columns, position_col, *[f"cum_{c}" for c in sum_cols])
 
 
 def quantile_bucket(df: DataFrame, value_col: str, buckets: int = 256, rel_error: float = 1e-3) -> Column:

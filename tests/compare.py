@@ -22,7 +22,20 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _plain(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _plain(x)) for k, x in v.items()))
+    if isinstance(v, np.generic):
+        return v.item()
+    return v
+
+
 def _norm(series: pd.Series) -> pd.Series:
+    if series.dtype == object and len(series.dropna()) and isinstance(
+            series.dropna().iloc[0], (list, tuple, np.ndarray, dict)):
+        return series.map(_plain)
     if pd.api.types.is_datetime64_any_dtype(series):
         s = pd.to_datetime(series)
         if s.dt.tz is not None:
