@@ -31,33 +31,26 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def parse_event_time(raw: Column) -> Column:
-    """Parse raw event-time text into a UTC ``timestamp``; null where unreadable."""
-    text = strip_space(raw)
+    """Parse raw event-time text into a UTC ``timestamp``; null where unreadable.
 
-    def iso(i: int) -> Column:
-        return F.regexp_extract(text, _ISO, i)
-
-    zone = iso(8)
-    iso_text = F.concat(
-        iso(1), F.lit("-"), iso(2), F.lit("-"), iso(3), F.lit(" "),
-        iso(4), F.lit(":"), iso(5), F.lit(":"), iso(6), F.lit("."),
-        F.rpad(iso(7), 6, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-
-    def us(i: int) -> Column:
-        return F.regexp_extract(text, _US_SHORT, i)
-
-    us_text = F.concat(
-        F.lit("20"), us(3), F.lit("-"), F.lpad(us(1), 2, "0"), F.lit("-"),
-        F.lpad(us(2), 2, "0"), F.lit(" "), F.lpad(us(4), 2, "0"), F.lit(":"),
-        us(5), F.lit(":00.000000+00:00"),
-    )
+    Each accepted form is rewritten by one regular-expression pass into a
+    canonical ``yyyy-MM-dd HH:mm:ss.SSSSSS+HH:MM`` text, which a strict
+    formatter then checks for impossible calendar values.
+    """
+    text = strip_space(raw)
+    iso = F.split(F.regexp_replace(text, _ISO, "$1-$2-$3 $4:$5:$6|$7|$8"), r"\|")
+    zone = iso.getItem(2)
+    iso_text = F.when(
+        (F.size(iso) == 3) & (F.substring(iso.getItem(0), 1, 4) != "0000"),
+        F.concat(iso.getItem(0), F.lit("."), F.rpad(iso.getItem(1), 6, "0"),
+                 F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)))
+    us = F.split(F.regexp_replace(text, _US_SHORT, "$3|$1|$2|$4|$5"), r"\|")
+    us_text = F.when(F.size(us) == 5, F.concat(
+        F.lit("20"), us.getItem(0), F.lit("-"), F.lpad(us.getItem(1), 2, "0"), F.lit("-"),
+        F.lpad(us.getItem(2), 2, "0"), F.lit(" "), F.lpad(us.getItem(3), 2, "0"), F.lit(":"),
+        us.getItem(4), F.lit(":00.000000+00:00")))
     fmt = F.lit(_CANONICAL)
-    return F.coalesce(
-        F.when(text.rlike(_ISO) & (iso(1) != "0000"), F.try_to_timestamp(iso_text, fmt)),
-        F.when(text.rlike(_US_SHORT), F.try_to_timestamp(us_text, fmt)),
-    )
+    return F.coalesce(F.try_to_timestamp(iso_text, fmt), F.try_to_timestamp(us_text, fmt))
 
 
 def epoch_micros(ts: Column) -> Column:

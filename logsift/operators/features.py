@@ -34,6 +34,7 @@ from logsift.functions.timestamps import (
     time_part_columns,
 )
 from logsift.functions.values import fill_numeric_nulls, require_columns
+from logsift.operators.ordering import materialise
 
 #: Columns the feature job needs in its input.
 REQUIRED_COLUMNS = ("timestamp", "event", "user", "ip")
@@ -99,6 +100,11 @@ def address_time_features(
     ``order_cols`` is the row order that breaks ties between lines at the
     same instant (collector sequence number, or file and record number).
     ``bucket_seconds`` must divide one hour and be at least the window.
+
+    Two passes over the input: a narrow one (key columns only) that is
+    aggregated per (address, bucket, user) and checkpointed, from which the
+    per-address totals and the peak hours follow; and a wide one that
+    shuffles every line once, with its edge copies, for the windows.
     """
     if bucket_seconds < window_seconds or 3600 % bucket_seconds:
         raise ValueError("bucket_seconds must divide 3600 and be >= window_seconds")
@@ -106,23 +112,28 @@ def address_time_features(
     order_cols = list(order_cols)
     span = window_seconds * MICROS_PER_SECOND
     bucket_us = bucket_seconds * MICROS_PER_SECOND
-
-    base = with_address(with_time_parts(df, time_col), ip_col)
-    base = base.withColumn(_US, F.unix_micros("timestamp_parsed"))
-    base = base.withColumn(_BUCKET, _bucket_expr(order_cols, bucket_us))
-
     key = ["ip_clean", _BUCKET]
 
-    # -- per-bucket summary (small: one row per address and bucket) -------------
-    users = (base.where(F.col(user_col).isNotNull())
-             .groupBy("ip_clean").agg(F.countDistinct(user_col).alias("unique_users_per_ip")))
-    summary = (base.groupBy(*key).agg(
+    def keyed(frame: DataFrame) -> DataFrame:
+        timed = with_address(with_time_parts(frame, time_col), ip_col)
+        return (timed.withColumn(_US, F.unix_micros("timestamp_parsed"))
+                     .withColumn(_BUCKET, _bucket_expr(order_cols, bucket_us)))
+
+    # -- narrow pass: one partial aggregate, materialised once -----------------
+    narrow = keyed(df.select(time_col, ip_col, user_col, *order_cols))
+    per_user = materialise(narrow.groupBy(*key, user_col).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count(_US).alias("_n_parsed"),
         F.min(_US).alias("_first_us"),
         F.max(_US).alias("_last_us"),
         F.min("hour").alias("_hour"),
     ))
+    users = (per_user.where(F.col(user_col).isNotNull())
+             .groupBy("ip_clean").agg(F.countDistinct(user_col).alias("unique_users_per_ip")))
+    summary = per_user.groupBy(*key).agg(
+        F.sum("_n").alias("_n"), F.sum("_n_parsed").alias("_n_parsed"),
+        F.min("_first_us").alias("_first_us"), F.max("_last_us").alias("_last_us"),
+        F.min("_hour").alias("_hour"))
     by_ip = Window.partitionBy("ip_clean")
     earlier = by_ip.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     later = by_ip.orderBy(_BUCKET).rowsBetween(1, Window.unboundedFollowing)
@@ -138,22 +149,29 @@ def address_time_features(
                            F.coalesce(F.col("unique_users_per_ip"), F.lit(0)).cast("long"))
                .select(*key, "count_per_ip", "unique_users_per_ip", "events_per_ip_hour",
                        "_prev_last_us", "_next_first_us"))
-
-    # -- lines plus edge copies for the neighbouring buckets ---------------------
-    # The lines themselves keep every column; copies carry only what the
-    # windows read, so the wide rows are shuffled once, by (ip_clean, bucket).
-    own = base.withColumn(_ROLE, F.lit(0))
-    slim_cols = set([*order_cols, "ip_clean", _BUCKET, _US])
-    slim = own.where(F.col(_US).isNotNull()).select([
-        F.col(f.name) if f.name in slim_cols else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in own.schema.fields
-    ])
+    hour_counts = (per_user.where(F.col("_hour").isNotNull()).groupBy(F.col("_hour").alias("hour"))
+                   .agg(F.sum("_n_parsed").alias("count")))
+    peaks = (hour_counts
+             .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("hour"))))
+             .where(F.col("rank") <= peak_hours).select("hour", F.lit(1).alias("_peak")))
+
+    # -- wide pass: each line once, plus edge copies for the neighbouring buckets -
+    base = keyed(df)
     start = F.col(_BUCKET) * F.lit(bucket_us)
-    to_next = (slim.where(F.col(_US) >= start + F.lit(bucket_us - span))
-               .withColumn(_BUCKET, F.col(_BUCKET) + 1).withColumn(_ROLE, F.lit(1)))
-    to_prev = (slim.where(F.col(_US) < start + F.lit(span))
-               .withColumn(_BUCKET, F.col(_BUCKET) - 1).withColumn(_ROLE, F.lit(2)))
-    lines = own.unionByName(to_next).unionByName(to_prev)
+    parsed = F.col(_US).isNotNull()
+    roles = F.filter(F.array(
+        F.struct(F.lit(0).alias("r"), F.col(_BUCKET).alias("b")),
+        F.when(parsed & (F.col(_US) >= start + F.lit(bucket_us - span)),
+               F.struct(F.lit(1).alias("r"), (F.col(_BUCKET) + 1).alias("b"))),
+        F.when(parsed & (F.col(_US) < start + F.lit(span)),
+               F.struct(F.lit(2).alias("r"), (F.col(_BUCKET) - 1).alias("b"))),
+    ), lambda x: x.isNotNull())
+    slim_cols = set([*order_cols, "ip_clean", _US])
+    exploded = base.withColumn("_copy", F.explode(roles))
+    lines = exploded.select(
+        *[F.col(c) if c in slim_cols else F.when(F.col("_copy.r") == 0, F.col(c)).alias(c)
+          for c in base.columns if c != _BUCKET],
+        F.col("_copy.b").alias(_BUCKET), F.col("_copy.r").alias(_ROLE))
 
     part = Window.partitionBy(*key)
     by_time = part.orderBy(_US)
@@ -167,7 +185,6 @@ def address_time_features(
                 .where(F.col(_ROLE) == 0))
     joined = windowed.join(summary, key, "left")
 
-    parsed = F.col(_US).isNotNull()
     prev_us = F.coalesce(F.col("_lag"), F.col("_prev_last_us"))
     next_us = F.coalesce(F.col("_lead"), F.col("_next_first_us"))
     to_seconds = F.lit(float(MICROS_PER_SECOND))
@@ -178,9 +195,7 @@ def address_time_features(
         "events_next_10min": F.when(parsed, F.col("_next_n") + F.col("_peer")).cast("long"),
         "events_per_ip_hour": F.when(parsed, F.col("events_per_ip_hour")),
     })
-
-    # -- peak hours: at most `peak_hours` rows, safe to broadcast ----------------
-    peaks = top_hours(base, peak_hours).select("hour", F.lit(1).alias("_peak"))
+    # at most `peak_hours` rows: safe to broadcast
     out = (feats.join(F.broadcast(peaks), "hour", "left")
            .withColumn("is_peak_hour", F.coalesce(F.col("_peak"), F.lit(0)).cast("int")))
     return out.select(*df.columns, *FEATURE_COLUMNS)
