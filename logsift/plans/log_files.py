@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logsift.functions.values import fill_numeric_nulls
 from logsift.operators import features as feat
 from logsift.operators.log_files import RECORD_KEY, clean_log_files as clean_files, file_shapes
+from logsift.operators.ordering import materialise
 from logsift.plans.recording import write_parquet
 from logsift.session import fresh_output_dir
 from logsift.sources import csv_files
@@ -59,10 +60,15 @@ def clean_log_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def accepted_lines(lines: DataFrame, required=feat.REQUIRED_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Lines of files whose header has every required column, and the rejected files."""
-    check = csv_files.file_column_check(lines, required)
-    rejected = check.where(~F.col("ok")).select("file_name", "missing")
-    ok = check.where(F.col("ok")).select("file_name")
+    """Lines of files whose header has every required column, and the rejected files.
+
+    Only header lines are read for the decision; the file list it yields has
+    one row per file.
+    """
+    req = F.array(*[F.lit(c) for c in sorted(required)])
+    check = csv_files.headers(lines).withColumn("missing", F.array_sort(F.array_except(req, F.col("columns"))))
+    rejected = check.where(F.size("missing") > 0).select("file_name", "missing")
+    ok = check.where(F.size("missing") == 0).select("file_name")
     return lines.join(ok, "file_name", "left_semi"), rejected
 
 
@@ -73,7 +79,8 @@ def features_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     group across files.
     """
     accepted, rejected = accepted_lines(lines)
-    cleaned = clean_files(accepted)
+    # the feature job reads its input twice (narrow and wide pass): assemble records once
+    cleaned = materialise(clean_files(accepted))
     rows = fill_numeric_nulls(feat.address_time_features(cleaned, order_cols=RECORD_KEY))
     return rows, rejected
 
