@@ -248,7 +248,7 @@ def full_detection_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Raw CSV files to cleaned log, features, proxy-labelled baseline and metrics document."""
     from logsift.plans.log_files import log_files_to_features
     target = out_dir or fresh_output_dir(spark, "full_detection_run")
-    rows = log_files_to_features(spark, tables_dir, out_dir=f"{target}/features")
+    rows = log_files_to_features(spark, tables_dir, out_dir=f"{target}/features", write_files=True)
     _, metrics = train_baseline(rows, ["file_name", "record_no"], None, seed=42, cv=5, out_dir=f"{target}/run")
     keep = [f.name for f in METRICS_SCHEMA.fields if f.name != "classification_report_test"]
     return metrics_frame(spark, metrics).select(*keep)

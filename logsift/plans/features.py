@@ -22,12 +22,20 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LOG_TABLE)
 
 
-def feature_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the feature table of the log and return it, read back from storage."""
+def feature_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  sort_output: bool = False) -> DataFrame:
+    """Write the feature table of the log and return it, read back from storage.
+
+    With ``sort_output`` the files are written in address, then time, then
+    line order (a global sort: one extra shuffle of the whole table).
+    """
     logs = _log(spark, tables_dir)
     feat.require_columns(logs, feat.REQUIRED_COLUMNS)
     target = out_dir or fresh_output_dir(spark, "feature_table")
-    feat.feature_table(logs).write.mode("overwrite").parquet(target)
+    rows = feat.feature_table(logs)
+    if sort_output:
+        rows = rows.orderBy("ip_clean", F.asc_nulls_last("timestamp_parsed"), "line_id")
+    rows.write.mode("overwrite").parquet(target)
     log.info("feature table written to %s", target)
     return spark.read.parquet(target)
 

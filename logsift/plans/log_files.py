@@ -72,8 +72,8 @@ def accepted_lines(lines: DataFrame, required=feat.REQUIRED_COLUMNS) -> tuple[Da
     return lines.join(ok, "file_name", "left_semi"), rejected
 
 
-def features_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Feature table over the cleaned records of all accepted files, and the rejected files.
+def features_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Feature table over the cleaned records of all accepted files, the rejected files and the records.
 
     The row order that breaks time ties is (file_name, record_no); addresses
     group across files.
@@ -82,13 +82,22 @@ def features_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     # the feature job reads its input twice (narrow and wide pass): assemble records once
     cleaned = materialise(clean_files(accepted))
     rows = fill_numeric_nulls(feat.address_time_features(cleaned, order_cols=RECORD_KEY))
-    return rows, rejected
+    return rows, rejected, cleaned
 
 
-def log_files_to_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Chain raw CSV files through cleaning into the feature table (written)."""
+def log_files_to_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          write_files: bool = False) -> DataFrame:
+    """Chain raw CSV files through cleaning into the feature table (written).
+
+    With ``write_files`` the cleaned records are also written back as one
+    CSV per accepted file.
+    """
     target = out_dir or fresh_output_dir(spark, "log_files_to_features")
-    rows, rejected = features_from_lines(_lines(spark, tables_dir))
+    lines = _lines(spark, tables_dir)
+    rows, rejected, cleaned = features_from_lines(lines)
+    if write_files:
+        csv_files.write_log_files(cleaned, csv_files.headers(lines).join(
+            cleaned.select("file_name").distinct(), "file_name", "left_semi"), f"{target}/cleaned_files")
     rejected = write_parquet(rejected, f"{target}/rejected_files")
     for r in rejected.limit(20).collect():
         log.warning("rejected %s: missing %s", r["file_name"], ", ".join(r["missing"]))

@@ -140,7 +140,7 @@ def test_written_files_read_back(spark, small_lines, tmp_path):
 def test_log_files_to_features(spark, data_root, folder):
     tables = str(data_root / folder)
     lines = spark.read.parquet(f"{tables}/csv_lines.parquet")
-    rows, rejected = jobs.features_from_lines(lines)
+    rows, rejected, _ = jobs.features_from_lines(lines)
     got = rows.toPandas()
     assert set(rejected.toPandas().file_name) == set(
         csv_files.file_column_check(lines).where(~F.col("ok")).toPandas().file_name)
