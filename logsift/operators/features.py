@@ -201,11 +201,22 @@ def address_time_features(
     return out.select(*df.columns, *FEATURE_COLUMNS)
 
 
-def feature_table(df: DataFrame, order_cols: Sequence[str] = ("line_id",), **kwargs) -> DataFrame:
+class UnparsedTimesError(ValueError):
+    """Raised in strict mode when some event times cannot be read."""
+
+
+def feature_table(df: DataFrame, order_cols: Sequence[str] = ("line_id",), strict: bool = False,
+                  **kwargs) -> DataFrame:
     """One row per input row: the input columns plus every feature, nulls in numbers as 0.
 
     Required columns are checked first.  ``timestamp_parsed`` and ``date``
     stay null where the time did not parse; numeric nulls and NaN become 0.
+    With ``strict=True`` any unreadable event time raises instead (one
+    counting pass over the time column).
     """
     require_columns(df, REQUIRED_COLUMNS)
+    if strict:
+        bad = with_time_parts(df.select("timestamp")).where(F.col("timestamp_parsed").isNull()).count()
+        if bad:
+            raise UnparsedTimesError(f"{bad} event times cannot be parsed")
     return fill_numeric_nulls(address_time_features(df, order_cols, **kwargs))

@@ -214,3 +214,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     b = feat.feature_table(logs.repartition(13, "user")).orderBy("line_id").collect()
     assert a == b
     assert math.isclose(sum(r.events_prev_10min for r in a), sum(r.events_next_10min for r in a))
+
+
+def test_strict_mode_rejects_unreadable_times(spark):
+    df = spark.createDataFrame([(1, "junk", "u", "1.1.1.1", "x"), (2, "2025-10-01 08:00:00", "u", "1.1.1.1", "x")],
+                               "line_id long, timestamp string, user string, ip string, event string")
+    with pytest.raises(feat.UnparsedTimesError):
+        feat.feature_table(df, strict=True)
+    assert feat.feature_table(df).count() == 2
