@@ -131,3 +131,33 @@ def events_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (timed.where(F.col("timestamp_parsed").isNotNull())
             .groupBy(floor_minute(F.col("timestamp_parsed")).alias("minute"))
             .agg(F.count("event").alias("count")))
+
+
+def burst_sessions(rows: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Per address, maximal runs of lines whose gaps to the previous line are at most ``gap_seconds``.
+
+    ``rows`` holds the address features (``ip_clean``, ``timestamp_parsed``,
+    ``secs_since_prev_event`` unfilled, ``user``, ``label``, ``line_id``).
+    Session numbers are running counts of session starts in time order,
+    computed per (address, hour) block, so a busy address is never numbered
+    in one task.
+    """
+    from logsift.functions.timestamps import MICROS_PER_HOUR
+    from logsift.operators.ordering import running_totals
+    timed = (rows.where(F.col("timestamp_parsed").isNotNull())
+             .withColumn("_us", F.unix_micros("timestamp_parsed"))
+             .withColumn("_start", F.when(F.col("secs_since_prev_event").isNull()
+                                          | (F.col("secs_since_prev_event") > gap_seconds), 1).otherwise(0)))
+    numbered = running_totals(timed.select("ip_clean", "_us", "line_id", "user", "label", "timestamp_parsed",
+                                           "_start"),
+                              ["ip_clean"], ["_us", "line_id"], ["_start"],
+                              bucket=F.floor(F.col("_us") / F.lit(MICROS_PER_HOUR)))
+    return (numbered.groupBy("ip_clean", F.col("cum__start").cast("long").alias("session"))
+            .agg(F.min("timestamp_parsed").alias("start"), F.max("timestamp_parsed").alias("end"),
+                 F.count(F.lit(1)).alias("lines"), F.countDistinct("user").alias("users"),
+                 F.sum("label").cast("long").alias("positives")))
+
+
+def ip_burst_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of lines per address with gaps of at most ten minutes: burst triage."""
+    return burst_sessions(_features(spark, tables_dir))

@@ -21,6 +21,14 @@ def load_sql(package: str, name: str) -> str:
     for _ in range(5):
         if not _SPLICE.search(text):
             break
-        text = _SPLICE.sub(lambda m: resources.files(package).joinpath(
-            f"{m.group(1)}.sql").read_text(), text)
+        text = _SPLICE.sub(lambda m: _fragment(package, m.group(1)), text)
     return text.strip().rstrip(";")
+
+
+def _fragment(package: str, name: str) -> str:
+    """A fragment from the statement's own folder, else from the operators folder."""
+    for pkg in (package, "logsift.operators"):
+        path = resources.files(pkg).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text()
+    raise FileNotFoundError(f"no SQL fragment {name}")

@@ -40,6 +40,13 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_burst_sessions_match_sql(spark, data_root, folder):
+    tables = str(data_root / folder)
+    same_as_sql(features.ip_burst_sessions(spark, tables), tables,
+                load_sql("logsift.plans", "ip_burst_sessions"), ["ip_clean", "session"])
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql_name,key", CASES, ids=[c[1] for c in CASES])
 def test_job_matches_sql(spark, data_root, folder, job, sql_name, key):
