@@ -34,7 +34,7 @@ from logsift.functions.timestamps import (
     time_part_columns,
 )
 from logsift.functions.values import fill_numeric_nulls, require_columns
-from logsift.operators.ordering import materialise
+from logsift.operators.ordering import materialise, running_totals
 
 #: Columns the feature job needs in its input.
 REQUIRED_COLUMNS = ("timestamp", "event", "user", "ip")
@@ -67,6 +67,11 @@ def with_address(df: DataFrame, ip_col: str = "ip") -> DataFrame:
               .withColumn("is_valid_ipv4", is_valid_ipv4(F.col("ip_clean"))))
 
 
+def summary_counts(per_user: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Lines per (address, bucket) from the per-user aggregate."""
+    return per_user.groupBy(*key).agg(F.sum("_n").alias("_n"))
+
+
 def top_hours(df_with_hours: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` busiest hours of day: ``rank, hour, count``; ties go to the earlier hour.
 
@@ -85,6 +90,43 @@ def _bucket_expr(order_cols: Sequence[str], bucket_us: int) -> Column:
              .otherwise(F.lit(_PSEUDO_BASE) + spread)).cast("long")
 
 
+def positional_gaps_and_counts(parsed: DataFrame, order_cols: Sequence[str], span: int) -> DataFrame:
+    """Gaps and ten-minute counts of parsed lines without any per-address task.
+
+    ``parsed`` holds ``ip_clean``, ``_us`` and the order columns.  Each line's
+    position p in its address's (time, order) sequence comes from balanced
+    running totals; four probe rows per line find, by the same totals, how
+    many lines of the address lie before t - span, before t, up to t and up
+    to t + span.  Then prev = p - below(t - span), next = upto(t + span) -
+    upto(t) + peers, with peers = p - below(t); neighbours are found by
+    equi-joins on the unique (address, position) key.  Used for addresses
+    dense enough to overload a single window task.
+    """
+    order_cols = list(order_cols)
+    real = parsed.select("ip_clean", _US, *order_cols,
+                         F.lit(1).alias("_kind"), F.lit(1).alias("_real"), F.lit(None).cast("string").alias("_probe"))
+    probes = None
+    for name, shift, kind in (("lo", -span, 0), ("before", 0, 0), ("upto", 0, 2), ("hi", span, 2)):
+        p = parsed.select("ip_clean", (F.col(_US) + F.lit(shift)).alias(_US), *order_cols,
+                          F.lit(kind).alias("_kind"), F.lit(0).alias("_real"), F.lit(name).alias("_probe"))
+        probes = p if probes is None else probes.unionByName(p)
+    counted = running_totals(real.unionByName(probes), ["ip_clean"], [_US, "_kind", *order_cols, "_probe"],
+                             ["_real"])
+    counts = (counted.where(F.col("_probe").isNotNull()).groupBy(*order_cols)
+              .pivot("_probe", ["lo", "before", "upto", "hi"]).agg(F.first("cum__real")))
+    pos = (counted.where(F.col("_probe").isNull())
+           .select("ip_clean", _US, *order_cols, (F.col("cum__real") - 1).alias("_p")))
+    prev_row = pos.select("ip_clean", (F.col("_p") + 1).alias("_p"), F.col(_US).alias("_lag"))
+    next_row = pos.select("ip_clean", (F.col("_p") - 1).alias("_p"), F.col(_US).alias("_lead"))
+    out = (pos.join(counts, order_cols)
+           .join(prev_row, ["ip_clean", "_p"], "left")
+           .join(next_row, ["ip_clean", "_p"], "left"))
+    peer = F.col("_p") - F.col("before")
+    return out.select(*order_cols, "_lag", "_lead",
+                      (F.col("_p") - F.col("lo")).cast("long").alias("_prev_total"),
+                      (F.col("hi") - F.col("upto") + peer).cast("long").alias("_next_total"))
+
+
 def address_time_features(
     df: DataFrame,
     order_cols: Sequence[str] = ("line_id",),
@@ -94,6 +136,7 @@ def address_time_features(
     time_col: str = "timestamp",
     ip_col: str = "ip",
     user_col: str = "user",
+    hot_bucket_rows: int | None = 4_000_000,
 ) -> DataFrame:
     """All feature columns, unfilled: nulls stay where a feature is undefined.
 
@@ -105,6 +148,11 @@ def address_time_features(
     aggregated per (address, bucket, user) and checkpointed, from which the
     per-address totals and the peak hours follow; and a wide one that
     shuffles every line once, with its edge copies, for the windows.
+
+    Addresses with a bucket of more than ``hot_bucket_rows`` lines (at most
+    rows / ``hot_bucket_rows`` of them, so the list is small) take
+    :func:`positional_gaps_and_counts` instead of the windows; ``None``
+    never splits, 0 sends every address that way.
     """
     if bucket_seconds < window_seconds or 3600 % bucket_seconds:
         raise ValueError("bucket_seconds must divide 3600 and be >= window_seconds")
@@ -155,8 +203,19 @@ def address_time_features(
              .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("hour"))))
              .where(F.col("rank") <= peak_hours).select("hour", F.lit(1).alias("_peak")))
 
+    hot = None
+    if hot_bucket_rows is not None:
+        # at most rows / hot_bucket_rows addresses: a bounded table, safe to broadcast
+        hot = materialise(summary_counts(per_user, key).where(F.col("_n") > F.lit(hot_bucket_rows))
+                          .select("ip_clean").distinct())
+        if hot.isEmpty():
+            hot = None
+
     # -- wide pass: each line once, plus edge copies for the neighbouring buckets -
     base = keyed(df)
+    if hot is not None:
+        hot_rows = base.join(F.broadcast(hot), "ip_clean", "left_semi")
+        base = base.join(F.broadcast(hot), "ip_clean", "left_anti")
     start = F.col(_BUCKET) * F.lit(bucket_us)
     parsed = F.col(_US).isNotNull()
     roles = F.filter(F.array(
@@ -182,7 +241,15 @@ def address_time_features(
                 .withColumn("_next_n", F.count(F.lit(1)).over(by_time.rangeBetween(1, span)))
                 .withColumn("_lag", F.lag(_US).over(by_row))
                 .withColumn("_lead", F.lead(_US).over(by_row))
-                .where(F.col(_ROLE) == 0))
+                .where(F.col(_ROLE) == 0)
+                .withColumn("_prev_total", F.col("_prev_n") + F.col("_peer"))
+                .withColumn("_next_total", F.col("_next_n") + F.col("_peer"))
+                .drop(_ROLE, "_peer", "_prev_n", "_next_n"))
+    if hot is not None:
+        parsed_hot = hot_rows.where(F.col(_US).isNotNull())
+        placed = positional_gaps_and_counts(parsed_hot, order_cols, span)
+        hot_lines = hot_rows.join(placed, order_cols, "left")
+        windowed = windowed.unionByName(hot_lines)
     joined = windowed.join(summary, key, "left")
 
     prev_us = F.coalesce(F.col("_lag"), F.col("_prev_last_us"))
@@ -191,8 +258,8 @@ def address_time_features(
     feats = joined.withColumns({
         "secs_since_prev_event": F.when(parsed, (F.col(_US) - prev_us) / to_seconds),
         "secs_to_next_event": F.when(parsed, (next_us - F.col(_US)) / to_seconds),
-        "events_prev_10min": F.when(parsed, F.col("_prev_n") + F.col("_peer")).cast("long"),
-        "events_next_10min": F.when(parsed, F.col("_next_n") + F.col("_peer")).cast("long"),
+        "events_prev_10min": F.when(parsed, F.col("_prev_total")).cast("long"),
+        "events_next_10min": F.when(parsed, F.col("_next_total")).cast("long"),
         "events_per_ip_hour": F.when(parsed, F.col("events_per_ip_hour")),
     })
     # at most `peak_hours` rows: safe to broadcast

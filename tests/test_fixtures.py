@@ -92,9 +92,10 @@ def _tie_log(spark):
     return spark.createDataFrame(rows, "line_id long, timestamp string, user string, ip string, event string")
 
 
-@pytest.mark.parametrize("bucket_seconds", [600, 1200, 3600])
-def test_ties_and_window_edges(spark, bucket_seconds):
-    got = (feat.fill_numeric_nulls(feat.address_time_features(_tie_log(spark), bucket_seconds=bucket_seconds))
+@pytest.mark.parametrize("bucket_seconds,hot", [(600, None), (1200, None), (3600, None), (3600, 0), (600, 1)])
+def test_ties_and_window_edges(spark, bucket_seconds, hot):
+    got = (feat.fill_numeric_nulls(feat.address_time_features(_tie_log(spark), bucket_seconds=bucket_seconds,
+                                                              hot_bucket_rows=hot))
            .orderBy("line_id").collect())
     assert [r.secs_since_prev_event for r in got] == [0, 0, 300, 300, 1, 1199]
     assert [r.secs_to_next_event for r in got] == [0, 300, 300, 1, 1199, 0]
@@ -222,3 +223,13 @@ def test_strict_mode_rejects_unreadable_times(spark):
     with pytest.raises(feat.UnparsedTimesError):
         feat.feature_table(df, strict=True)
     assert feat.feature_table(df).count() == 2
+
+
+@pytest.mark.parametrize("hot", [0, 3])
+def test_dense_addresses_take_the_positional_path(spark, sf001, hot):
+    # hot=0 sends every address through the positional path, hot=3 only the busiest.
+    from logsift.sqlref import load_sql
+    from tests.compare import same_as_sql
+    logs = spark.read.parquet(f"{sf001}/auth_events.parquet")
+    got = feat.fill_numeric_nulls(feat.address_time_features(logs, hot_bucket_rows=hot))
+    same_as_sql(got, sf001, load_sql("logsift.operators", "feature_table"), ["line_id"])
