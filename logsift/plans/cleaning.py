@@ -28,9 +28,8 @@ def clean_events(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Write the cleaned log (with its shapes before and after) and return it."""
     target = out_dir or fresh_output_dir(spark, "clean_events")
     rec = ShapeRecorder()
-    logs = rec.watch("before", _log(spark, tables_dir))
-    cleaned = rec.watch("after", clean_log_table(logs))
-    result = write_parquet(cleaned, f"{target}/cleaned")
+    logs = rec.record("before", _log(spark, tables_dir))
+    result = rec.record("after", write_parquet(clean_log_table(logs), f"{target}/cleaned"))
     rec.save(spark, f"{target}/shapes")
     return result
 

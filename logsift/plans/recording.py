@@ -5,30 +5,28 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("logsift")
 
 
 class ShapeRecorder:
-    """Counts rows flowing through named points of a plan without extra jobs.
+    """Row and column counts of named tables, saved as a small JSON document.
 
-    ``watch`` attaches an observation; the counts are filled in by whatever
-    action runs the plan (usually the write of the result).
+    Counts are taken on tables that are cheap to count: an input scan (a
+    parquet row count comes from file footers) or an output read back after
+    it was written.
     """
 
     def __init__(self):
-        self._points: dict[str, tuple[Observation, int]] = {}
+        self._shapes: dict[str, dict[str, int]] = {}
 
-    def watch(self, name: str, df: DataFrame) -> DataFrame:
-        obs = Observation(name)
-        self._points[name] = (obs, len(df.columns))
-        return df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    def record(self, name: str, df: DataFrame) -> DataFrame:
+        self._shapes[name] = {"rows": int(df.count()), "columns": len(df.columns)}
+        return df
 
     def shapes(self) -> dict[str, dict[str, int]]:
-        return {name: {"rows": int(obs.get.get("rows", 0)), "columns": cols}
-                for name, (obs, cols) in self._points.items()}
+        return dict(self._shapes)
 
     def save(self, spark: SparkSession, path: str) -> dict:
         shapes = self.shapes()
