@@ -32,15 +32,13 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def _long_form(df: DataFrame, columns: Sequence[str], cast: str) -> DataFrame:
-    """One row per (column, non-missing value); NaN counts as missing."""
-    parts = []
-    for c in columns:
-        parts.append(df.where(~is_missing(df, c))
-                     .select(F.lit(c).alias("column_name"), F.col(c).cast(cast).alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per (column, non-missing value), from a single scan; NaN counts as missing."""
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(~is_missing(df, c), F.col(c).cast(cast)).alias("value"))
+        for c in columns])
+    return (df.select(F.explode(pairs).alias("_kv"))
+            .select("_kv.column_name", "_kv.value").where(F.col("value").isNotNull()))
 
 
 def _names_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
