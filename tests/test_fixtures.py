@@ -159,7 +159,7 @@ def test_metrics_with_one_class(spark):
 
 
 def test_published_report_arithmetic(spark):
-    # The confusion matrix of a published run determines its whole report.
+    # A confusion matrix determines its whole report: a worked case with 5,000 rows.
     conf = spark.createDataFrame([(2554, 2204, 124, 118)], "tn long, fp long, fn long, tp long")
     rep = {r.row_label: r for r in mt.classification_report(conf).collect()}
     assert rep["0"].precision == pytest.approx(0.9536967886482449)
