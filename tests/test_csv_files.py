@@ -10,7 +10,7 @@ from logsift.plans import log_files as jobs
 from logsift.sources import csv_files
 from logsift.sqlref import load_sql
 from tests import csv_reference as ref
-from tests.compare import assert_same, duck
+from tests.compare import assert_same
 
 # Small log files made up for these tests; they carry the awkward cases:
 # a byte-order mark, CRLF ends, no final line end, quoted commas and
