@@ -107,11 +107,25 @@ def _field_of(fields: Column, columns: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
+#: Header tables up to this many files are broadcast to the records; beyond
+#: it the join is left to the planner (adaptive execution splits a skewed file).
+BROADCAST_HEADER_FILES = 200_000
+
+
+def attach_headers(recs: DataFrame, heads: DataFrame) -> DataFrame:
+    """Join records to their file's header without shuffling the records by file.
+
+    One file may hold a large share of all records, so the header table (one
+    row per file) is broadcast when a count shows it is small enough.
+    """
+    small = heads.count() <= BROADCAST_HEADER_FILES
+    return recs.join(F.broadcast(heads) if small else heads, "file_name", "inner")
+
+
 def raw_records(lines: DataFrame) -> DataFrame:
     """Data records with the six log columns as raw text (no missing-value tokens)."""
     recs = records(lines).where(F.col("ordinal") > 1)
-    heads = headers(lines)
-    joined = recs.join(heads, "file_name", "inner").withColumn("_fields", split_fields(F.col("text")))
+    joined = attach_headers(recs, headers(lines)).withColumn("_fields", split_fields(F.col("text")))
     return joined.select(
         "file_name", (F.col("ordinal") - 1).alias("record_no"),
         *[_field_of(F.col("_fields"), F.col("columns"), c).alias(c) for c in LOG_COLUMNS],
@@ -172,7 +186,7 @@ def write_log_files(rows: DataFrame, file_headers: DataFrame, out_dir: str) -> N
     one task, as a single file must be.
     """
     value_of = F.create_map(*[x for c in LOG_COLUMNS for x in (F.lit(c), F.col(c))])
-    body = (rows.join(file_headers, "file_name", "inner")
+    body = (attach_headers(rows, file_headers)
             .select("file_name", F.col("record_no").cast("long").alias("_order"),
                     F.array_join(F.transform("columns", lambda name: _csv_quote(
                         F.element_at(value_of, name))), ",").alias("value")))
