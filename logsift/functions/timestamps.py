@@ -38,6 +38,7 @@ def parse_event_time(raw: Column) -> Column:
     formatter then checks for impossible calendar values.
     """
     text = strip_space(raw)
+    text = F.when(~F.contains(text, F.lit("|")), text)  # the rewritten parts are joined by pipes
     iso = F.split(F.regexp_replace(text, _ISO, "$1-$2-$3 $4:$5:$6|$7|$8"), r"\|")
     zone = iso.getItem(2)
     iso_text = F.when(
@@ -58,6 +59,11 @@ def epoch_micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def whole_units(us: Column, unit: int) -> Column:
+    """How many whole ``unit`` microseconds ``us`` is past the epoch, rounded down, in integer arithmetic."""
+    return F.call_function("div", us - F.pmod(us, F.lit(unit)), F.lit(unit))
+
+
 def floor_minute(ts: Column) -> Column:
     """The timestamp truncated to its UTC minute."""
     us = F.unix_micros(ts)
@@ -70,12 +76,12 @@ def time_part_columns(ts: Column) -> dict[str, Column]:
     All parts are null when ``ts`` is null, except ``is_weekend``, which is 0.
     """
     us = F.unix_micros(ts)
-    days = F.floor(us / F.lit(MICROS_PER_DAY))
+    days = whole_units(us, MICROS_PER_DAY)
     weekday = F.pmod(days + F.lit(3), F.lit(7)).cast("int")  # 1970-01-01 was a Thursday
     return {
         "date": F.date_from_unix_date(days.cast("int")),
-        "hour": F.pmod(F.floor(us / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int"),
-        "minute": F.pmod(F.floor(us / F.lit(MICROS_PER_MINUTE)), F.lit(60)).cast("int"),
+        "hour": F.pmod(whole_units(us, MICROS_PER_HOUR), F.lit(24)).cast("int"),
+        "minute": F.pmod(whole_units(us, MICROS_PER_MINUTE), F.lit(60)).cast("int"),
         "weekday": weekday,
         "is_weekend": F.when(weekday.isin(5, 6), F.lit(1)).otherwise(F.lit(0)).cast("int"),
     }

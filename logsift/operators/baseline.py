@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 from logsift.operators import metrics as mt
 from logsift.operators.ordering import materialise as _materialise
 from logsift.operators.sampling import stratified_kfold, stratified_split
-from logsift.operators.training import fit_detector, pick_numeric_features, resolve_label, score
+from logsift.operators.training import fit_detector, pick_numeric_features, score, training_label
 
 log = logging.getLogger(__name__)
 
@@ -88,17 +88,16 @@ def evaluate(scored_test: DataFrame, oof: DataFrame, label: str, features: Seque
     conf = mt.confusion(scored_test, label, "prediction").first()
     report = {r["row_label"]: r for r in mt.classification_report(
         scored_test.sparkSession.createDataFrame([conf.asDict()], "tn long, fp long, fn long, tp long")).collect()}
-    auc = mt.roc_auc(scored_test, label, "score").first()
-    ap = mt.average_precision(scored_test, label, "score").first()
-    cv_auc = mt.roc_auc(oof, label, "score").first()
-    cv_ap = mt.average_precision(oof, label, "score").first()
+    test = mt.ranking_metrics(scored_test, label, "score").first()
+    folds = mt.ranking_metrics(oof, label, "score").first()
     return {
+        "label_used": label,
         "features_used": list(features),
         "n_train": int(n_train),
-        "n_test": int(auc["positives"] + auc["negatives"]),
-        "class_balance_test": {"negatives": int(auc["negatives"]), "positives": int(auc["positives"])},
-        "roc_auc_test": auc["roc_auc"],
-        "pr_auc_test": ap["average_precision"],
+        "n_test": int(test["positives"] + test["negatives"]),
+        "class_balance_test": {"negatives": int(test["negatives"]), "positives": int(test["positives"])},
+        "roc_auc_test": test["roc_auc"],
+        "pr_auc_test": test["average_precision"],
         "classification_report_test": {
             "0": _report_value(report["0"]), "1": _report_value(report["1"]),
             "accuracy": float(report["accuracy"]["f1_score"]),
@@ -106,8 +105,8 @@ def evaluate(scored_test: DataFrame, oof: DataFrame, label: str, features: Seque
             "weighted avg": _report_value(report["weighted avg"]),
         },
         "confusion_matrix_test": [[int(conf["tn"]), int(conf["fp"])], [int(conf["fn"]), int(conf["tp"])]],
-        "cv_roc_auc_train": cv_auc["roc_auc"],
-        "cv_pr_auc_train": cv_ap["average_precision"],
+        "cv_roc_auc_train": folds["roc_auc"],
+        "cv_pr_auc_train": folds["average_precision"],
     }
 
 
@@ -135,9 +134,9 @@ def train_baseline(features_df: DataFrame, key_cols: Sequence[str], label_col: s
     ``out_dir/metrics`` as JSON.
     """
     spark = features_df.sparkSession
-    df, label = resolve_label(features_df, label_col)
-    features = pick_numeric_features(df)
-    data = with_row_key(df, key_cols).select(KEY, F.col(label).cast("int").alias(label), *features)
+    label, values = training_label(features_df, label_col)
+    features = pick_numeric_features(features_df)
+    data = with_row_key(features_df, key_cols).select(KEY, values.cast("int").alias(label), *features)
     split = _materialise(stratified_split(data, KEY, label, test_size, seed))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")

@@ -44,6 +44,12 @@ def drop_duplicates(df: DataFrame, fields: Sequence[str], order_cols: Sequence[s
     column of the kept row is returned unchanged.
     """
     order_cols = list(order_cols)
+    if len(order_cols) == 1:
+        # Fields come back as group keys; what is left is small enough for hash aggregation.
+        first = order_cols[0]
+        rest = [c for c in df.columns if c not in fields and c != first]
+        kept = df.groupBy(*fields).agg(F.min(first).alias(first), *[F.min_by(c, first).alias(c) for c in rest])
+        return kept.select(*df.columns)
     rest = [c for c in df.columns if c not in order_cols]
     packed = F.struct(*[F.col(c) for c in order_cols], *[F.col(c).alias(f"_v_{c}") for c in rest])
     kept = df.groupBy(*fields).agg(F.min(packed).alias("_first"))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.addresses import clean_ip, is_valid_ipv4
 from logsift.functions.timestamps import (
+    whole_units,
     MICROS_PER_SECOND,
     parse_event_time,
     time_part_columns,
@@ -86,7 +87,7 @@ def top_hours(df_with_hours: DataFrame, k: int = 3) -> DataFrame:
 
 def _bucket_expr(order_cols: Sequence[str], bucket_us: int) -> Column:
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(_UNPARSED_SPREAD))
-    return (F.when(F.col(_US).isNotNull(), F.floor(F.col(_US) / F.lit(bucket_us)))
+    return (F.when(F.col(_US).isNotNull(), whole_units(F.col(_US), bucket_us))
              .otherwise(F.lit(_PSEUDO_BASE) + spread)).cast("long")
 
 

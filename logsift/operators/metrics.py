@@ -85,37 +85,46 @@ def score_steps(df: DataFrame, truth: str, score: str) -> DataFrame:
     return steps.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp").drop("_pos")
 
 
-def roc_auc(df: DataFrame, truth: str, score: str) -> DataFrame:
-    """One row: positives, negatives and ROC AUC (ties count one half; null if a class is absent)."""
-    steps = score_steps(df, truth, score)
-    agg = steps.agg(F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / F.lit(2.0))).alias("_area"),
-                    F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
-                    F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"))
-    return agg.select(
+def ranking_metrics(df: DataFrame, truth: str, score: str) -> DataFrame:
+    """One row: positives, negatives, ROC AUC and step-wise average precision, from one pass over the scores.
+
+    Ties count one half in the area, which is null if a class is absent; precision is null without positives.
+    """
+    return ranking_of(score_steps(df, truth, score))
+
+
+def ranking_of(steps: DataFrame) -> DataFrame:
+    """:func:`ranking_metrics` from the table of :func:`score_steps`; counts are multiplied as doubles."""
+    pos, neg, tp, fp = (F.col(c).cast("double") for c in ("pos", "neg", "tp", "fp"))
+    sums = steps.agg(F.sum(neg * (tp - pos / 2)).alias("area"), F.sum(pos * tp / (tp + fp)).alias("precisions"),
+                     F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
+                     F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"))
+    return sums.select(
         "positives", "negatives",
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("_area") / (F.col("positives").cast("double") * F.col("negatives"))).alias("roc_auc"))
+        _ratio(F.col("area"), F.col("positives").cast("double") * F.col("negatives")).alias("roc_auc"),
+        _ratio(F.col("precisions"), F.col("positives")).alias("average_precision"))
+
+
+def roc_auc(df: DataFrame, truth: str, score: str) -> DataFrame:
+    """One row: positives, negatives and ROC AUC."""
+    return ranking_metrics(df, truth, score).select("positives", "negatives", "roc_auc")
 
 
 def average_precision(df: DataFrame, truth: str, score: str) -> DataFrame:
-    """One row: positives and the step-wise average precision (null without positives)."""
-    steps = score_steps(df, truth, score)
-    agg = steps.agg(F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"),
-                    F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"))
-    return agg.select(
-        "positives", F.when(F.col("positives") > 0, F.col("_s") / F.col("positives")).alias("average_precision"))
+    """One row: positives and the average precision."""
+    return ranking_metrics(df, truth, score).select("positives", "average_precision")
 
 
-def _class_totals(df: DataFrame, truth: str) -> tuple[int, int]:
-    row = df.agg(F.count_if(F.col(truth) == 1).alias("P"), F.count_if(F.col(truth) != 1).alias("N")).first()
-    return int(row["P"]), int(row["N"])
+def _class_totals(steps: DataFrame) -> tuple[int, int]:
+    row = steps.agg(F.coalesce(F.sum("pos"), F.lit(0)), F.coalesce(F.sum("neg"), F.lit(0))).first()
+    return int(row[0]), int(row[1])
 
 
 def roc_curve(df: DataFrame, truth: str, score: str) -> DataFrame:
     """Every ROC point: threshold, fpr, tpr, plus the starting point (null, 0, 0)."""
     spark = df.sparkSession
-    positives, negatives = _class_totals(df, truth)
     steps = score_steps(df, truth, score)
+    positives, negatives = _class_totals(steps)
     points = steps.select(F.col("score").alias("threshold"),
                           _ratio(F.col("fp"), F.lit(negatives)).alias("fpr"),
                           _ratio(F.col("tp"), F.lit(positives)).alias("tpr"))
@@ -126,8 +135,8 @@ def roc_curve(df: DataFrame, truth: str, score: str) -> DataFrame:
 def pr_curve(df: DataFrame, truth: str, score: str) -> DataFrame:
     """Every precision-recall point: threshold, recall, precision, plus the end point (null, 0, 1)."""
     spark = df.sparkSession
-    positives, _ = _class_totals(df, truth)
     steps = score_steps(df, truth, score)
+    positives, _ = _class_totals(steps)
     points = steps.select(F.col("score").alias("threshold"),
                           _ratio(F.col("tp"), F.lit(positives)).alias("recall"),
                           _ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"))

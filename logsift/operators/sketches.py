@@ -4,20 +4,15 @@
   relative standard deviation is set well below the allowed error.
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``):
   the answer is an actual value whose rank is within ``n / accuracy``.
-* Heavy hitters use a mergeable frequent-items summary: every task keeps
-  only keys above ``epsilon`` of its own rows, so what is shuffled is
-  bounded by ``tasks / epsilon`` rows, and each reported count undercounts
-  by at most ``epsilon * n``.
+* Heavy hitters are counted exactly, by partial aggregation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logsift.functions.values import is_missing
 
@@ -30,9 +25,13 @@ def approx_distinct_per_column(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return df.agg(*aggs).selectExpr(f"stack({len(df.columns)}, {stacked}) AS (column_name, distinct_estimate)")
 
 
-def approx_distinct_by(df: DataFrame, key: str, value: str, alias: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null ``value`` per ``key`` (0 when all are null)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("long").alias(alias))
+def approx_distinct_by(df: DataFrame, key: str, value: str, alias: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct non-null ``value`` per ``key`` (0 when all are null).
+
+    A sketch of few values is small; one of many has ``2 ** log_size`` bins and an error below one percent.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, log_size))
+    return df.groupBy(key).agg(F.coalesce(sketch, F.lit(0)).cast("long").alias(alias))
 
 
 def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float] = (0.25, 0.5, 0.75),
@@ -44,32 +43,10 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]
         F.element_at(F.array(*[F.lit(float(p)) for p in probabilities]), F.col("i") + 1).alias("p"), "estimate")
 
 
-def _local_heavy(epsilon: float, key: str):
-    def summarise(batches):
-        counts: dict = {}
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            vc = batch[key].value_counts(dropna=False)
-            for k, n in vc.items():
-                counts[k] = counts.get(k, 0) + int(n)
-        floor = epsilon * rows
-        kept = [(k, n) for k, n in counts.items() if n > floor]
-        yield pd.DataFrame({key: [k for k, _ in kept], "n": [n for _, n in kept]},
-                           columns=[key, "n"]).astype({"n": "int64"})
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, epsilon: float = 0.0005) -> DataFrame:
-    """Keys holding at least ``support`` of the rows, with counts within ``epsilon * n`` below the truth.
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.01) -> DataFrame:
+    """Keys that hold at least ``support`` of the rows, with their counts.
 
-    Each task counts its own keys and keeps those above ``epsilon`` of its
-    rows; the dropped counts total less than ``epsilon * n``.  Keys are
-    reported when their estimate reaches ``support - epsilon`` of n, so none
-    under ``support - 2 * epsilon`` of n can appear.
+    Rows are counted per key before they are moved, so a task sends one row per key.
     """
-    schema = StructType([StructField(key, StringType()), StructField("n", LongType())])
-    summary = df.select(F.col(key).cast("string").alias(key)).mapInPandas(_local_heavy(epsilon, key), schema)
-    n = df.count()
-    merged = summary.groupBy(key).agg(F.sum("n").alias("rows_estimate"))
-    return merged.where(F.col("rows_estimate") >= F.lit((support - epsilon) * n))
+    counts = df.groupBy(F.col(key).cast("string").alias(key)).agg(F.count(F.lit(1)).alias("rows_estimate"))
+    return counts.where(F.col("rows_estimate") >= F.lit(support * df.count()))

@@ -214,6 +214,29 @@ def score_with_model(spark: SparkSession, tables_dir: str, model_dir: str | None
 
 # -- whole runs --------------------------------------------------------------------
 
+def baseline_run(spark: SparkSession, tables_dir: str, label_col: str = "label", seed: int = 42,
+                 out_dir: str | None = None) -> DataFrame:
+    """One labelled baseline run as one row: the label used, sizes, test and cross-validated metrics, classification report.
+
+    The detector and the metrics document are written to ``out_dir``, a new folder by default.
+    """
+    target = out_dir or fresh_output_dir(spark, "baseline")
+    rows = materialise(feat.feature_table(_log(spark, tables_dir)))
+    _, m = train_baseline(rows, ["line_id"], label_col, seed=seed, out_dir=target)
+    report = [(name, None, None, r, m["n_test"]) if name == "accuracy" else
+              (name, r["precision"], r["recall"], r["f1-score"], int(r["support"]))
+              for name, r in m["classification_report_test"].items()]
+    balance = m["class_balance_test"]
+    return spark.createDataFrame(
+        [(m["label_used"], m["features_used"], m["n_train"], m["n_test"], (balance["negatives"], balance["positives"]),
+          m["roc_auc_test"], m["pr_auc_test"], report, m["confusion_matrix_test"], m["cv_roc_auc_train"],
+          m["cv_pr_auc_train"])],
+        "label_used string, features_used array<string>, n_train bigint, n_test bigint, "
+        "class_balance_test struct<negatives:bigint,positives:bigint>, roc_auc_test double, pr_auc_test double, "
+        "classification_report_test array<struct<row_label:string,precision:double,recall:double,f1_score:double,"
+        "support:bigint>>, confusion_matrix_test array<array<bigint>>, cv_roc_auc_train double, cv_pr_auc_train double")
+
+
 def seed_sweep(spark: SparkSession, tables_dir: str, seeds=SWEEP_SEEDS, cv: int = 5,
                out_dir: str | None = None) -> DataFrame:
     """The labelled baseline once per seed; features are computed once and reused."""

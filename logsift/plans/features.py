@@ -73,7 +73,9 @@ def ip_rolling_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_hour_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for lines in one of the three busiest hours of day, else 0."""
-    return _features(spark, tables_dir).select("line_id", "is_peak_hour")
+    timed = feat.with_time_parts(_log(spark, tables_dir)).select("line_id", "hour")
+    peak = F.broadcast(feat.top_hours(timed, 3).select("hour", F.lit(1).alias("peak")))
+    return timed.join(peak, "hour", "left").select("line_id", F.coalesce("peak", F.lit(0)).alias("is_peak_hour"))
 
 
 def top_k_hours(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -104,19 +106,15 @@ def ip_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One behaviour summary per cleaned address."""
     rows = _features(spark, tables_dir)
-    users = (rows.where(F.col("user").isNotNull()).groupBy("ip_clean")
-             .agg(F.countDistinct("user").alias("users")))
-    summary = rows.groupBy("ip_clean").agg(
+    return rows.groupBy("ip_clean").agg(
         F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.max("unique_users_per_ip"), F.lit(0)).cast("long").alias("users"),
         F.max("is_valid_ipv4").alias("is_valid_ipv4"),
         F.min("timestamp_parsed").alias("first_seen"),
         F.max("timestamp_parsed").alias("last_seen"),
         F.max("events_prev_10min").alias("peak_prev_10min"),
         F.sum("label").cast("long").alias("positives"),
     )
-    return (summary.join(users, "ip_clean", "left")
-            .select("ip_clean", "rows", F.coalesce("users", F.lit(0)).cast("long").alias("users"),
-                    "is_valid_ipv4", "first_seen", "last_seen", "peak_prev_10min", "positives"))
 
 
 def proxy_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

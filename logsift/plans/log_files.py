@@ -99,6 +99,5 @@ def log_files_to_features(spark: SparkSession, tables_dir: str, out_dir: str | N
         csv_files.write_log_files(cleaned, csv_files.headers(lines).join(
             cleaned.select("file_name").distinct(), "file_name", "left_semi"), f"{target}/cleaned_files")
     rejected = write_parquet(rejected, f"{target}/rejected_files")
-    for r in rejected.limit(20).collect():
-        log.warning("rejected %s: missing %s", r["file_name"], ", ".join(r["missing"]))
+    log.warning("%d files rejected; %s/rejected_files lists them with their missing columns", rejected.count(), target)
     return write_parquet(rows, f"{target}/features")

@@ -23,7 +23,7 @@ def approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_hitter_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned addresses carrying at least 1% of all lines, with approximate counts."""
     logs = with_address(read_table(spark, tables_dir, "auth_events"))
-    return sk.heavy_hitters(logs, "ip_clean", support=0.01, epsilon=0.0005)
+    return sk.heavy_hitters(logs, "ip_clean", support=0.01)
 
 
 def approx_distinct_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:

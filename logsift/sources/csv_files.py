@@ -33,11 +33,18 @@ MISSING_TOKENS = (
 # One field and the delimiter after it.  A trailing empty match may add an
 # empty field past the last one; fields are picked by header position, so
 # it is never read.
-_FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*)(?:,|$)'
 
 
-def _quotes(text: Column) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+# A quote opens a quoted field only where the field starts; anywhere else in an unquoted field it is plain text.
+_QUOTED = r'(?:[^"]++|"")*+'
+_LEFT_OPEN = rf'(?:(?:"{_QUOTED}"[^,]*+|(?!")[^,]*+),)*+"{_QUOTED}\z'
+
+
+def _ends_inside(text: Column, begins_inside: bool) -> Column:
+    """Whether a line ends inside a quoted field, given whether it begins inside one."""
+    pattern = rf'^{_QUOTED}(?:\z|"[^,]*+,{_LEFT_OPEN})' if begins_inside else f"^{_LEFT_OPEN}"
+    return F.when(F.contains(text, F.lit('"')), text.rlike(pattern)).otherwise(F.lit(begins_inside))
 
 
 def _strip_line_end(text: Column) -> Column:
@@ -57,20 +64,32 @@ def _line_block() -> Column:
 def records(lines: DataFrame) -> DataFrame:
     """One row per CSV record (header included): ``file_name, ordinal, text``.
 
-    ``ordinal`` counts records from 1 within the file (1 is the header);
-    blank lines outside quotes are not records.
+    ``ordinal`` counts records from 1 within the file; line 1 is the header,
+    even if blank, and later blank lines outside quotes are not records.
     """
     text = F.when(F.col("line_no") == 1, F.regexp_replace("text", "^﻿", "")).otherwise(F.col("text"))
-    base = lines.select("file_name", "line_no", text.alias("text")).withColumn("_q", _quotes(F.col("text")))
-    with_q = running_totals(base, ["file_name"], ["line_no"], ["_q"], bucket=_line_block())
-    inside_before = F.pmod(F.col("cum__q") - F.col("_q"), F.lit(2)) == 1
-    inside_after = F.pmod(F.col("cum__q"), F.lit(2)) == 1
+    both = lines.select("file_name", "line_no", text.alias("text")).select(
+        "*", _ends_inside(F.col("text"), False).alias("_out"), _ends_inside(F.col("text"), True).alias("_in"))
+    # Some lines settle the state, whatever it was; of the others, some turn it over.  A line's state is that of the
+    # last settling line before it, turned over as often as lines in between do.
+    base = both.select("file_name", "line_no", "text", "_out", "_in",
+                       (F.col("_out") == F.col("_in")).cast("int").alias("_set"),
+                       (F.col("_out") & ~F.col("_in")).cast("int").alias("_turn"))
+    summed = running_totals(base, ["file_name"], ["line_no"], ["_set", "_turn"], bucket=_line_block())
+    settled = summed.where("_set = 1").select("file_name", F.col("cum__set").alias("_last"), F.col("_out").alias("_state"),
+                                              F.col("cum__turn").alias("_since"))
+    states = (summed.withColumn("_last", F.col("cum__set") - F.col("_set"))
+              .join(settled, ["file_name", "_last"], "left"))
+    turned = F.pmod(F.col("cum__turn") - F.col("_turn") - F.coalesce("_since", F.lit(0)), F.lit(2)) == 1
+    with_q = (states.withColumn("_before", F.coalesce("_state", F.lit(False)) != turned)
+              .withColumn("_after", F.when(F.col("_before"), F.col("_in")).otherwise(F.col("_out")))
+              .select("file_name", "line_no", "text", "_before", "_after"))
+    inside_before, inside_after = F.col("_before"), F.col("_after")
     blank = F.regexp_replace("text", "[\r\n]", "") == ""
     marked = (with_q
-              .where(inside_before | ~blank)
+              .where(inside_before | ~blank | (F.col("line_no") == 1))
               .withColumn("_start", F.when(inside_before, F.lit(0)).otherwise(F.lit(1)))
-              .withColumn("_multi", inside_before | inside_after)
-              .drop("_pos"))
+              .withColumn("_multi", inside_before | inside_after))
     numbered = running_totals(marked, ["file_name"], ["line_no"], ["_start"],
                               bucket=_line_block()).withColumnRenamed(
         "cum__start", "ordinal")

@@ -9,14 +9,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = T
     """Read the parquet table ``name`` from the folder ``tables_dir``.
 
     Parsing log text is CPU-bound, and a small table stored as one large
-    row group scans as a single task.  With ``spread``, a scan that yields
-    fewer splits than the session's parallelism is dealt round-robin over
-    that many partitions once; a large table (more splits than cores) is
-    left exactly as scanned.
+    row group scans as a single task.  With ``spread``, a scan of one split
+    is dealt round-robin over the session's parallelism, which moves at most
+    one split's bytes; every other table is left exactly as scanned.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+        if df.rdd.getNumPartitions() == 1:
+            df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
