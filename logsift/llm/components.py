@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.session import ensure_checkpoint_dir
+from logsift.llm.storage import stored
+
+#: Links per partition between passes.
+PART_LINKS = 250_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,12 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass hangs the larger neighbours of every node, then the smaller ones, on the smallest neighbour, until
     all links point from a node to its component.  The number of passes grows with the logarithm of the longest
-    path.  Passes exchange links only, and each is cut off by a checkpoint.  No links: an empty table.
+    path.  Passes exchange links only, and each writes its result as a table.  No links: an empty table.
     """
-    ensure_checkpoint_dir(links.sparkSession)
     a, b = links.columns
-    edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-             .filter("u > v").distinct().checkpoint())
+    edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                   .filter("u > v").distinct(), "links")
     state = _fingerprint(edges)
     while state[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -28,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         nearest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(nearest, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(nearest.select("u", F.col("m").alias("v"))))
-        edges = small.distinct().checkpoint()
+        edges = stored(small.distinct().coalesce(1 + state[0] // PART_LINKS), "links")
         before, state = state, _fingerprint(edges)
         if state == before:
             break
