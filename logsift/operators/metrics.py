@@ -9,6 +9,8 @@ Ties enter together, as one step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,14 +76,17 @@ def classification_report(conf: DataFrame) -> DataFrame:
     return withs.select(F.explode(rows_arr).alias("r")).select("r.*")
 
 
-def score_steps(df: DataFrame, truth: str, score: str) -> DataFrame:
-    """Per distinct score: pos, neg, and tp, fp = positives and negatives scoring at least that much."""
-    per_score = df.groupBy(F.col(score).cast("double").alias("score")).agg(
+def score_steps(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per distinct score: pos, neg, and tp, fp = positives and negatives scoring at least that much.
+
+    With ``by``, each group has its own steps.
+    """
+    per_score = df.groupBy(*by, F.col(score).cast("double").alias("score")).agg(
         F.count_if(F.col(truth) == 1).cast("long").alias("pos"),
         F.count_if(F.col(truth) != 1).cast("long").alias("neg"))
     per_score = materialise(per_score)  # read by the quantile cut, the totals and the numbering
     bucket = -quantile_bucket(per_score, "score")
-    steps = running_totals(per_score, [], [F.col("score").desc()], ["pos", "neg"], bucket=bucket)
+    steps = running_totals(per_score, by, [F.col("score").desc()], ["pos", "neg"], bucket=bucket)
     return steps.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp").drop("_pos")
 
 
@@ -93,14 +98,15 @@ def ranking_metrics(df: DataFrame, truth: str, score: str) -> DataFrame:
     return ranking_of(score_steps(df, truth, score))
 
 
-def ranking_of(steps: DataFrame) -> DataFrame:
+def ranking_of(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """:func:`ranking_metrics` from the table of :func:`score_steps`; counts are multiplied as doubles."""
     pos, neg, tp, fp = (F.col(c).cast("double") for c in ("pos", "neg", "tp", "fp"))
-    sums = steps.agg(F.sum(neg * (tp - pos / 2)).alias("area"), F.sum(pos * tp / (tp + fp)).alias("precisions"),
-                     F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
-                     F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"))
+    sums = steps.groupBy(*by).agg(
+        F.sum(neg * (tp - pos / 2)).alias("area"), F.sum(pos * tp / (tp + fp)).alias("precisions"),
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"))
     return sums.select(
-        "positives", "negatives",
+        *by, "positives", "negatives",
         _ratio(F.col("area"), F.col("positives").cast("double") * F.col("negatives")).alias("roc_auc"),
         _ratio(F.col("precisions"), F.col("positives")).alias("average_precision"))
 

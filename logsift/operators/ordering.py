@@ -111,22 +111,24 @@ def order_statistics(long_values: DataFrame, group_col: str, value_col: str,
     ``long_values`` holds one row per value (nulls and NaN already removed).
     Returns one row per group with a column ``q<k>`` per probability, where
     q = v[lo] + (h - lo) * (v[hi] - v[lo]), h = (n - 1) * p.
+
+    Equal values are counted first and then ordered as one row, so a value
+    that fills most of a column costs no more than any other.
     """
-    values = long_values.select(group_col, F.col(value_col).cast("double").alias(value_col),
-                                F.xxhash64(F.monotonically_increasing_id()).alias("_tie"))
-    ranked = running_totals(values, [group_col], [value_col, "_tie"],
-                            bucket=quantile_bucket(values, value_col))
-    sizes = long_values.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = None
+    counts = materialise(long_values.groupBy(group_col, F.col(value_col).cast("double").alias("_v"))
+                         .agg(F.count(F.lit(1)).alias("_n")))
+    steps = running_totals(counts, [group_col], ["_v"], ["_n"], bucket=quantile_bucket(counts, "_v"))
+    sizes = counts.groupBy(group_col).agg(F.sum("_n").alias("_size"))
+    end, begin = F.col("cum__n"), F.col("cum__n") - F.col("_n")
+    found = []
     for i, p in enumerate(probabilities):
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        part = sizes.select(group_col, F.lit(i).alias("_q"), h.alias("_h"),
-                            F.floor(h).cast("long").alias("_lo"), F.ceil(h).cast("long").alias("_hi"))
-        wanted = part if wanted is None else wanted.unionByName(part)
-    lo = ranked.select(group_col, F.col("_pos").alias("_lo"), F.col(value_col).alias("_vlo"))
-    hi = ranked.select(group_col, F.col("_pos").alias("_hi"), F.col(value_col).alias("_vhi"))
-    picked = (wanted.join(lo, [group_col, "_lo"]).join(hi, [group_col, "_hi"])
-              .withColumn("_v", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))))
-    return (picked.groupBy(group_col).pivot("_q", list(range(len(probabilities))))
-            .agg(F.first("_v"))
-            .select(group_col, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probabilities))]))
+        h = (F.col("_size") - 1) * F.lit(float(p))
+        for name, at in ((f"_lo{i}", F.floor(h)), (f"_hi{i}", F.ceil(h))):
+            found.append(F.max(F.when((begin <= at) & (at < end), F.col("_v"))).alias(name))
+    ends = steps.join(sizes, group_col).groupBy(group_col).agg(F.max("_size").alias("_size"), *found)
+
+    def between(i: int, p: float) -> Column:
+        h = (F.col("_size") - 1) * F.lit(float(p))
+        return F.col(f"_lo{i}") + (h - F.floor(h)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
+
+    return ends.select(group_col, *[between(i, p).alias(f"q{i}") for i, p in enumerate(probabilities)])

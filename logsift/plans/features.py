@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from logsift.functions.labels import proxy_label
 from logsift.functions.timestamps import floor_minute
 from logsift.operators import features as feat
+from logsift.operators.cleaning import drop_duplicates, log_fields
+from logsift.operators.login_failures import FAILURE, SUCCESS, logins_after_failures
 from logsift.session import fresh_output_dir
 from logsift.sources.tables import read_table
 
@@ -131,6 +133,16 @@ def events_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count("event").alias("count")))
 
 
+def suspicious_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful logins within ten minutes after failed ones from the same address: guessed or sprayed passwords.
+
+    A line delivered several times counts once.
+    """
+    logs = _log(spark, tables_dir)
+    logins = drop_duplicates(logs.where(F.col("event").isin(SUCCESS, FAILURE)), log_fields(logs), ["line_id"])
+    return logins_after_failures(feat.with_address(feat.with_time_parts(logins)))
+
+
 def burst_sessions(rows: DataFrame, gap_seconds: int = 600) -> DataFrame:
     """Per address, maximal runs of lines whose gaps to the previous line are at most ``gap_seconds``.
 

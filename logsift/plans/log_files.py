@@ -11,10 +11,11 @@ from logsift.functions.values import fill_numeric_nulls
 from logsift.operators import features as feat
 from logsift.operators.log_files import RECORD_KEY, clean_log_files as clean_files, file_shapes
 from logsift.operators.ordering import materialise
+from logsift.operators.saved_detectors import score_with_saved
 from logsift.plans.recording import write_parquet
 from logsift.session import fresh_output_dir
 from logsift.sources import csv_files
-from logsift.sources.sinks import write_csv
+from logsift.sources.sinks import append_new, write_csv
 from logsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -101,3 +102,37 @@ def log_files_to_features(spark: SparkSession, tables_dir: str, out_dir: str | N
     rejected = write_parquet(rejected, f"{target}/rejected_files")
     log.warning("%d files rejected; %s/rejected_files lists them with their missing columns", rejected.count(), target)
     return write_parquet(rows, f"{target}/features")
+
+
+def ingest_log_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the records of all CSV files to one log table, partitioned by the UTC date of the event time.
+
+    Records without a readable event time go to a quarantine table beside it.  A record is known by its file and
+    number: those already in a table are not added again, so a repeated or resumed run changes nothing.
+    """
+    target = out_dir or fresh_output_dir(spark, "ingest_log_files")
+    scanned = feat.with_time_parts(csv_files.csv_scan(_lines(spark, tables_dir)))
+    columns = [*RECORD_KEY, "date", "timestamp_parsed", *csv_files.LOG_COLUMNS]
+    records = materialise(scanned.select(*columns))
+    readable = F.col("timestamp_parsed").isNotNull()
+    append_new(records.where(~readable).drop("date", "timestamp_parsed"), f"{target}/quarantine", RECORD_KEY)
+    return append_new(records.where(readable), f"{target}/log", RECORD_KEY, ["date"]).select(*columns)
+
+
+def log_file_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Addresses with records that a saved detector flags, from the raw CSV files.
+
+    ``folder`` names the detector in ``saved_detectors`` (default: the greatest).  The scored records and the
+    rejected files are written below ``out_dir``.
+    """
+    target = out_dir or fresh_output_dir(spark, "log_file_alerts")
+    rows = log_files_to_features(spark, tables_dir, out_dir=target)
+    detectors = read_table(spark, tables_dir, "saved_detectors", spread=False)
+    scored = write_parquet(score_with_saved(rows, detectors, folder), f"{target}/scored")
+    flagged = F.col("prediction") == 1
+    flagged_time = F.when(flagged, F.col("timestamp_parsed"))
+    alerts = scored.groupBy("ip_clean").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(flagged).alias("flagged"), F.max("score").alias("max_score"),
+        F.min(flagged_time).alias("first_flagged"), F.max(flagged_time).alias("last_flagged"))
+    return alerts.where(F.col("flagged") > 0)

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["auth_events", "csv_lines", "value_samples", "labeled_points"]
+TABLES = ["auth_events", "csv_lines", "value_samples", "labeled_points", "saved_detectors"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
