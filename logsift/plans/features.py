@@ -149,10 +149,9 @@ def burst_sessions(rows: DataFrame, gap_seconds: int = 600) -> DataFrame:
     ``rows`` holds the address features (``ip_clean``, ``timestamp_parsed``,
     ``secs_since_prev_event`` unfilled, ``user``, ``label``, ``line_id``).
     Session numbers are running counts of session starts in time order,
-    computed per (address, hour) block, so a busy address is never numbered
-    in one task.
+    computed in even blocks of the whole order, so a busy address is never
+    numbered in one task, not even where all its lines fall into one hour.
     """
-    from logsift.functions.timestamps import MICROS_PER_HOUR
     from logsift.operators.ordering import running_totals
     timed = (rows.where(F.col("timestamp_parsed").isNotNull())
              .withColumn("_us", F.unix_micros("timestamp_parsed"))
@@ -160,8 +159,7 @@ def burst_sessions(rows: DataFrame, gap_seconds: int = 600) -> DataFrame:
                                           | (F.col("secs_since_prev_event") > gap_seconds), 1).otherwise(0)))
     numbered = running_totals(timed.select("ip_clean", "_us", "line_id", "user", "label", "timestamp_parsed",
                                            "_start"),
-                              ["ip_clean"], ["_us", "line_id"], ["_start"],
-                              bucket=F.floor(F.col("_us") / F.lit(MICROS_PER_HOUR)))
+                              ["ip_clean"], ["_us", "line_id"], ["_start"])
     return (numbered.groupBy("ip_clean", F.col("cum__start").cast("long").alias("session"))
             .agg(F.min("timestamp_parsed").alias("start"), F.max("timestamp_parsed").alias("end"),
                  F.count(F.lit(1)).alias("lines"), F.countDistinct("user").alias("users"),
