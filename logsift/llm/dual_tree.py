@@ -107,11 +107,12 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, levels: int = 256, shar
 
     ``vectors`` has ``vec_id`` and ``embedding``; the score is the inner product of ``floor(levels * x)`` over the
     components.  Ties go to the smaller ``vec_id``.  Vectors that are null or hold null or non-finite components take no
-    part; vectors of different lengths are never compared.  Of equal rows with one ``vec_id`` one counts.
+    part, nor do those without ``vec_id``; vectors of different lengths are never compared.  Of equal rows with one ``vec_id``
+    one counts; different vectors under one ``vec_id`` are never matches of each other, and share one list of matches.
     """
     spread = F.transform("embedding", lambda x: F.floor(x.cast("double") * levels))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (vectors.filter(F.col("embedding").isNotNull()).filter(sound)
+    rows = (vectors.filter("vec_id IS NOT NULL AND embedding IS NOT NULL").filter(sound)
             .select("vec_id", spread.alias("vector"), F.expr(is_query).alias("asks")).distinct()
             .withColumn("width", F.size("vector")))
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()

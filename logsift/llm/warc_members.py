@@ -45,7 +45,7 @@ def records(pages: DataFrame, revisit_bytes: int = 0) -> DataFrame:
     block = F.when(again, http).otherwise(F.concat(http, F.col("html")))
     header = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
+        F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.when(again, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first_id").cast("string"), F.lit(">"))),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"\s", "%20")),
         F.lit("WARC-Date: 1970-01-01T00:00:00Z"),
@@ -120,7 +120,8 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> int:
 
 def _fetched(folder: str):
     def number(urn: str | None) -> int | None:
-        return int(urn[1:-1].rsplit(":", 1)[1]) if urn else None
+        name = urn[1:-1].rsplit(":", 1)[1] if urn else ""
+        return int(name) if name else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, base = _opened(folder)
@@ -142,7 +143,7 @@ def _fetched(folder: str):
                 rows.append((number(fields["WARC-Record-ID"]), size, digest, fields["WARC-Type"],
                              number(fields.get("WARC-Refers-To"))))
             out = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-            yield out.astype({"refers_to": "Int64"})
+            yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
     return run
 
 
@@ -156,7 +157,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(pages: DataFrame, revisit_bytes: int = 0) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to normalised archives in a new folder and read them back.
 
-    A null ``html`` is an empty payload; a null ``url`` leaves out the record's address.  No pages: no records.
+    A null ``html`` is an empty payload; a null ``url`` leaves out the record's address.  A page without id always has a
+    response record; rows repeated under the smallest id of a payload are all responses.  No pages: no records.
     """
     spark = pages.sparkSession
     folder = fresh_output_dir(spark, "archives")

@@ -74,6 +74,13 @@ def test_archives_of_odd_pages(spark, tmp_path):
         assert f"WARC-Record-ID: {record}".encode() in gzip.decompress(member)
 
 
+def test_archives_of_pages_without_or_with_repeated_ids(spark):
+    pages = [(None, None, "x"), (None, None, "y"), (2, None, "x"), (2, None, "x"), (3, "u", "x")]
+    rows = warc_members.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    found = sorted(((r.page_id or 0, r.record_type, r.refers_to) for r in rows))
+    assert found == [(0, "response", None)] * 2 + [(2, "response", None)] * 2 + [(3, "revisit", 2)]
+
+
 def best_matches(vectors, k=5):
     ids = np.array([v for v, _ in vectors])
     table = np.floor(256 * np.array([x for _, x in vectors], np.float64)).astype(np.int64)
@@ -105,6 +112,8 @@ def test_top_k_of_odd_vectors_in_small_shards(spark, monkeypatch):
         got = dual_tree.top_k(table, "vec_id % 50 = 0", shard_rows=shard_rows, block_rows=shard_rows // 20).collect()
         assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in got} == want
     assert dual_tree.top_k(table.limit(0), "vec_id % 50 = 0").count() == 0
+    large = spark.createDataFrame([(None, [9.0]), (50, [1.0]), (2**60 + 1, [2.0]), (50, [3.0])], "vec_id long, embedding array<float>")
+    assert {r.vec_id for r in dual_tree.top_k(large, "vec_id % 50 = 0").collect()} == {2**60 + 1}
     assert dual_tree.top_k(table.filter("vec_id < 3"), "vec_id % 50 = 0").count() == 2
 
 
