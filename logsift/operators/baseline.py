@@ -5,7 +5,11 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -59,19 +63,19 @@ def out_of_fold_scores(train: DataFrame, features: Sequence[str], label: str, k:
     """Score every training row with a detector refitted on the other folds.
 
     ``train`` must hold ``_row_key``.  Scaler, class weights and penalty are
-    refitted within each fold.  The k fits run one after another, each as
-    distributed jobs over the cached fold table.
+    refitted within each fold.  The k fits run side by side, each as
+    distributed jobs over the cached fold table, so small passes of one fill the gaps of the others.
     """
     folded = stratified_kfold(train, KEY, label, k, seed).persist()
     try:
-        parts = []
-        for f in range(k):
-            model = fit_detector(folded.where(F.col("fold") != f), features, label)
-            parts.append(score(model, folded.where(F.col("fold") == f)))
-        scored = parts[0]
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
-        return _materialise(scored)
+        def fit(fold: int) -> PipelineModel:
+            return fit_detector(folded.where(F.col("fold") != fold), features, label)
+
+        folded.count()  # fill the cache once, before all fits read it
+        with ThreadPool(k) as pool:
+            models = pool.map(inheritable_thread_target(folded.sparkSession)(fit), range(k))
+        parts = [score(model, folded.where(F.col("fold") == f)) for f, model in enumerate(models)]
+        return _materialise(reduce(DataFrame.unionByName, parts))
     finally:
         folded.unpersist()
 

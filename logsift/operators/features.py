@@ -144,6 +144,7 @@ def address_time_features(
     ``order_cols`` is the row order that breaks ties between lines at the
     same instant (collector sequence number, or file and record number).
     ``bucket_seconds`` must divide one hour and be at least the window.
+    Where ``df`` has no column ``user_col``, every address counts as one user's.
 
     Two passes over the input: a narrow one (key columns only) that is
     aggregated per (address, bucket, user) and checkpointed, from which the
@@ -157,7 +158,10 @@ def address_time_features(
     """
     if bucket_seconds < window_seconds or 3600 % bucket_seconds:
         raise ValueError("bucket_seconds must divide 3600 and be >= window_seconds")
-    require_columns(df, [time_col, ip_col, user_col, *order_cols])
+    require_columns(df, [time_col, ip_col, *order_cols])
+    columns = df.columns
+    if user_col not in columns:
+        df = df.withColumn(user_col, F.lit(""))
     order_cols = list(order_cols)
     span = window_seconds * MICROS_PER_SECOND
     bucket_us = bucket_seconds * MICROS_PER_SECOND
@@ -266,7 +270,7 @@ def address_time_features(
     # at most `peak_hours` rows: safe to broadcast
     out = (feats.join(F.broadcast(peaks), "hour", "left")
            .withColumn("is_peak_hour", F.coalesce(F.col("_peak"), F.lit(0)).cast("int")))
-    return out.select(*df.columns, *FEATURE_COLUMNS)
+    return out.select(*columns, *FEATURE_COLUMNS)
 
 
 class UnparsedTimesError(ValueError):

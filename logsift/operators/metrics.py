@@ -2,7 +2,7 @@
 
 Ranking metrics group rows by distinct score and take running totals of
 positives and negatives from the highest score down; the running totals
-use quantile buckets of the score, so the table of distinct scores (as
+are taken in even blocks of the order, so the table of distinct scores (as
 large as the data for continuous scores) is never ordered in one task.
 Ties enter together, as one step.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.operators.ordering import materialise, quantile_bucket, running_totals
+from logsift.operators.ordering import running_totals
 
 
 def _ratio(a: Column, b: Column) -> Column:
@@ -84,9 +84,7 @@ def score_steps(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()) -
     per_score = df.groupBy(*by, F.col(score).cast("double").alias("score")).agg(
         F.count_if(F.col(truth) == 1).cast("long").alias("pos"),
         F.count_if(F.col(truth) != 1).cast("long").alias("neg"))
-    per_score = materialise(per_score)  # read by the quantile cut, the totals and the numbering
-    bucket = -quantile_bucket(per_score, "score")
-    steps = running_totals(per_score, by, [F.col("score").desc()], ["pos", "neg"], bucket=bucket)
+    steps = running_totals(per_score, by, [F.col("score").desc()], ["pos", "neg"])
     return steps.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp").drop("_pos")
 
 

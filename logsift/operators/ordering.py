@@ -7,8 +7,7 @@ every block its offset, and the offset is added back.
 
 Blocks must be assigned once and for all, or the totals would not match the
 numbering.  Callers either pass a ``bucket`` expression that is monotone in
-the order and bounded in size (dense line numbers, uniform hashes, value
-ranges between quantiles), or let the rows be range-partitioned on the full
+the order and bounded in size (dense line numbers, uniform hashes), or let the rows be range-partitioned on the full
 sort key; that layout is checkpointed to the shared checkpoint folder so
 both uses read the same blocks.
 """
@@ -88,22 +87,6 @@ def running_totals(
     return out.select(*df.columns, position_col, *[f"cum_{c}" for c in sum_cols])
 
 
-def quantile_bucket(df: DataFrame, value_col: str, buckets: int = 256, rel_error: float = 1e-3) -> Column:
-    """A bucket number monotone in ``value_col``, splitting its rows into similar shares.
-
-    The split points are approximate quantiles, fetched once (at most
-    ``buckets`` numbers reach the driver); the bucket is then found by a
-    JVM-side binary search.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(v for v in df.approxQuantile(value_col, probs, rel_error) if v is not None))
-    if not cuts:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    # number of cut points <= value: a monotone bucket index
-    return F.size(F.filter(arr, lambda c: c <= F.col(value_col)))
-
-
 def order_statistics(long_values: DataFrame, group_col: str, value_col: str,
                      probabilities: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
@@ -115,10 +98,10 @@ def order_statistics(long_values: DataFrame, group_col: str, value_col: str,
     Equal values are counted first and then ordered as one row, so a value
     that fills most of a column costs no more than any other.
     """
-    counts = materialise(long_values.groupBy(group_col, F.col(value_col).cast("double").alias("_v"))
-                         .agg(F.count(F.lit(1)).alias("_n")))
-    steps = running_totals(counts, [group_col], ["_v"], ["_n"], bucket=quantile_bucket(counts, "_v"))
-    sizes = counts.groupBy(group_col).agg(F.sum("_n").alias("_size"))
+    counts = (long_values.groupBy(group_col, F.col(value_col).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    steps = running_totals(counts, [group_col], ["_v"], ["_n"])
+    sizes = steps.groupBy(group_col).agg(F.sum("_n").alias("_size"))
     end, begin = F.col("cum__n"), F.col("cum__n") - F.col("_n")
     found = []
     for i, p in enumerate(probabilities):

@@ -40,13 +40,13 @@ def file_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_count_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw event strings over all files with their record counts, in key order.
 
-    Also written as a CSV summary with header ``event,count``.
+    Also written as a CSV summary with header ``event,count``, its files in key order.
     """
     events = csv_files.event_scan(_lines(spark, tables_dir))
-    summary = events.groupBy("event").agg(F.count(F.lit(1)).alias("count"))
     target = out_dir or fresh_output_dir(spark, "event_count_report")
-    write_csv(summary.orderBy("event").coalesce(1), f"{target}/event_summary")
-    return write_parquet(summary, f"{target}/table").orderBy("event")
+    summary = write_parquet(events.groupBy("event").agg(F.count(F.lit(1)).alias("count")), f"{target}/table")
+    write_csv(summary.orderBy("event"), f"{target}/event_summary")
+    return summary.orderBy("event")
 
 
 def clean_log_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -43,9 +43,9 @@ def log_activity_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     cleaned = clean_log_table(read_table(spark, tables_dir, "auth_events"))
     series = write_parquet(activity_series(cleaned), f"{target}/series")
     write_csv(series.where(F.col("series") == "event").select(F.col("key").alias("event"), "count")
-              .orderBy(F.desc("count"), "event").coalesce(1), f"{target}/event_frequency")
+              .orderBy(F.desc("count"), "event"), f"{target}/event_frequency")
     write_csv(series.where(F.col("series") == "minute").select(F.col("key").alias("minute"), "count")
-              .orderBy("minute").coalesce(1), f"{target}/events_per_minute")
+              .orderBy("minute"), f"{target}/events_per_minute")
     return series
 
 

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logsift.operators.ordering import order_statistics, quantile_bucket, running_totals
+from logsift.operators.ordering import order_statistics, running_totals
 
 
 @pytest.fixture(scope="module")
@@ -23,9 +23,9 @@ def _expected(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.set_index("id")
 
 
-@pytest.mark.parametrize("mode", ["range", "bucket"])
-def test_running_totals_with_a_hot_group(spark, skewed, mode):
-    bucket = quantile_bucket(skewed, "v", buckets=32) if mode == "bucket" else None
+@pytest.mark.parametrize("bucket", [None, "floor(v / 40)"])
+def test_running_totals_with_a_hot_group(spark, skewed, bucket):
+    bucket = bucket and F.expr(bucket)
     got = running_totals(skewed, ["g"], ["v", "id"], ["w"], bucket=bucket, blocks=16).toPandas().set_index("id")
     exp = _expected(skewed.toPandas())
     assert (got.loc[exp.index, "_pos"] == exp["pos"]).all()
@@ -34,8 +34,7 @@ def test_running_totals_with_a_hot_group(spark, skewed, mode):
 
 
 def test_descending_order_without_groups(spark, skewed):
-    got = running_totals(skewed, [], [F.col("v").desc(), F.col("id").asc()], ["w"],
-                         bucket=-quantile_bucket(skewed, "v", buckets=8)).toPandas()
+    got = running_totals(skewed, [], [F.col("v").desc(), F.col("id").asc()], ["w"]).toPandas()
     pdf = skewed.toPandas().sort_values(["v", "id"], ascending=[False, True]).reset_index(drop=True)
     pdf["cum"] = pdf["w"].cumsum()
     merged = got.merge(pdf[["id", "cum"]], on="id")
