@@ -8,6 +8,7 @@ into sequences along the curve, a document being cut where a sequence is full.
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logsift.llm.words import WHITE_SPACE, split_words, text_slices
 
@@ -26,10 +28,20 @@ DIMENSIONS, BITS = 4, 8
 
 
 @lru_cache(maxsize=2)
-def _encoder(ranks_file: str) -> tiktoken.Encoding:
+def _encoders(ranks_file: str) -> tuple[tiktoken.Encoding, Tokenizer]:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return fast, Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+
+
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The ids of a text of any length; both encoders give the same."""
+    fast, patient = _encoders(ranks_file)
+    try:
+        return fast.encode_to_numpy(text, disallowed_special=())
+    except ValueError:  # about a million white-space characters in a row exceed the stack of its regex
+        return np.array(patient.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -89,7 +101,6 @@ def _packed(ranks_file: str, end_id: int, length: int):
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_file)
         number = TaskContext.get().partitionId() << 33
         open_, filled = [], 0
 
@@ -101,7 +112,7 @@ def _packed(ranks_file: str, end_id: int, length: int):
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = token_ids(text.as_py() or "", ranks_file)
                 ids = np.append(ids, end_id).astype("<u4").tobytes()
                 total, at = len(ids) // 4, 0
                 while at < total:
@@ -145,7 +156,8 @@ def pack_along_curve(docs: DataFrame, ranks_file: str, end_id: int = 1, length:
     """Pieces of sequences of at most ``length`` tokens, packed from all rows of ``docs`` (``doc_id``, ``text``).
 
     A document is the byte-level BPE ids of its text (strings of special tokens are ordinary text), then ``end_id``; a
-    null or empty text is ``end_id`` alone.  ``ranks_file`` lists the vocabulary, one base64 token and its rank a line.
+    null or empty text is ``end_id`` alone.  ``ranks_file`` lists the vocabulary, one base64 token and its rank a line;
+    the tokenizer file of the same vocabulary lies beside it, under the same name with the ending ``.json``.
     A row of the result is one piece: ``start`` counts the document's ids before it, ``ids`` holds its ids as
     little-endian 32-bit numbers, ``doc_tokens`` is the document's length, ``offset`` the piece's place in sequence
     ``sequence_id``.  Every sequence is full, or as long as a power of two, so none needs padding.  Copies of one text

@@ -130,6 +130,12 @@ def test_packing_of_odd_texts(documents):
     assert curve_packing.pack_along_curve(documents([]), ranks).count() == 0
 
 
+def test_packing_of_a_very_long_run_of_white_space(documents):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = [(1, "a" + " " * 1_100_000 + "b"), (2, "a b")]
+    packed_right(curve_packing.with_checksum(curve_packing.pack_along_curve(documents(rows), ranks)).collect(), dict(rows))
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_point_by_single_steps(dimensions, bits):
     points = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dimensions), -1).reshape(-1, dimensions)
