@@ -31,15 +31,16 @@ DIMENSIONS, BITS = 4, 8
 def _encoders(ranks_file: str) -> tuple[tiktoken.Encoding, Tokenizer]:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fast = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return fast, Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+    patient = Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+    special = {token.content: i for i, token in patient.get_added_tokens_decoder().items()}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special), patient
 
 
 def token_ids(text: str, ranks_file: str) -> np.ndarray:
     """The ids of a text of any length; both encoders give the same."""
     fast, patient = _encoders(ranks_file)
     try:
-        return fast.encode_to_numpy(text, disallowed_special=())
+        return fast.encode_to_numpy(text, allowed_special="all")
     except ValueError:  # about a million white-space characters in a row exceed the stack of its regex
         return np.array(patient.encode(text, add_special_tokens=False).ids, np.uint32)
 
@@ -155,8 +156,8 @@ def _placed(pieces: list[tuple], number: int) -> list[tuple]:
 def pack_along_curve(docs: DataFrame, ranks_file: str, end_id: int = 1, length: int = 2048) -> DataFrame:
     """Pieces of sequences of at most ``length`` tokens, packed from all rows of ``docs`` (``doc_id``, ``text``).
 
-    A document is the byte-level BPE ids of its text (strings of special tokens are ordinary text), then ``end_id``; a
-    null or empty text is ``end_id`` alone.  ``ranks_file`` lists the vocabulary, one base64 token and its rank a line;
+    A document is the byte-level BPE ids of its text (the string of a special token is that token's id), then
+    ``end_id``; a null or empty text is ``end_id`` alone.  ``ranks_file`` lists the vocabulary, one base64 token and its rank a line;
     the tokenizer file of the same vocabulary lies beside it, under the same name with the ending ``.json``.
     A row of the result is one piece: ``start`` counts the document's ids before it, ``ids`` holds its ids as
     little-endian 32-bit numbers, ``doc_tokens`` is the document's length, ``offset`` the piece's place in sequence

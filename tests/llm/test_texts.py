@@ -97,7 +97,6 @@ def test_benchmark_text_in_odd_texts(spark, documents):
 def packed_right(pieces, texts):
     """Every id lies in one piece, sequences have no gaps, and lengths are full or powers of two."""
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     by_doc, by_sequence = {}, {}
     for p in pieces:
         by_doc.setdefault(p.doc_id, []).append(p)
@@ -130,6 +129,11 @@ def test_packing_of_odd_texts(documents):
     assert curve_packing.pack_along_curve(documents([]), ranks).count() == 0
 
 
+def test_strings_of_special_tokens_are_their_ids():
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert curve_packing.token_ids("a <|endoftext|> b", ranks).tolist() == [64, 220, 50256, 275]
+
+
 def test_packing_of_a_very_long_run_of_white_space(documents):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = [(1, "a" + " " * 1_100_000 + "b"), (2, "a b")]
