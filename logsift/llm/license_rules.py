@@ -1,6 +1,6 @@
 """Recognise licences in documents by their sentences.
 
-Every sentence of a text is normalised and looked up among known licence sentences.  The identifiers found, in the order of the text, are
+Every sentence of a text is normalised, names of programs and holders left out, and looked up among known licence sentences.  The identifiers found, in the order of the text, are
 then matched with rules: a rule is a licence and the sentences that state it, one after the other.
 """
 
@@ -43,6 +43,7 @@ SENTENCES = {
                  "provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
                  "conditions are met",
+    "bsd-advert": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
                    "derived from this software without specific prior written permission",
     "apache-use": "you may not use this file except in compliance with the License",
@@ -56,12 +57,19 @@ SENTENCES = {
 #: A licence and the sentences that state it, in order.  Of rules that fit at one place the longest counts.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]), ("MIT", ["mit-grant"]), ("ISC", ["isc-grant"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]), ("BSD-2-Clause", ["bsd-grant"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-advert", "bsd-endorse"]), ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]),
+    ("BSD-2-Clause", ["bsd-grant"]),
     ("Apache-2.0", ["apache-notice", "apache-use"]), ("Apache-2.0", ["apache-notice"]),
     ("GPL-3.0-or-later", ["gpl3-terms"]), ("GPL-2.0-or-later", ["gpl2-terms"]), ("MPL-2.0", ["mpl-terms"]),
 ]
 _WORD = re.compile(r"[a-z0-9]+")
-_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
+#: Where sentences end.  The parts of a GNU header and "v. 2.0" stay together.
+_END = re.compile(r"(?<=[.!?])(?<! v\.)\s+|(?<=[:;])\s+(?!\W*(?:you can redistribute it|(?:either\W+)?version\W+\d))|\n\s*\n", re.I)
+#: What differs from text to text in a normalised sentence, such as the names of programs and holders.
+_NAMED = [
+    (re.compile(r"^.*\b(?=you can redistribute it and or modify it under the terms of )"), ""),
+    (re.compile(r"^(?:.*\bn(?:either|or) the names? of .* may be|(?:.* )?the names? of .* may not be) (?=used to endorse )"), ""),
+]
 
 
 def normalised(sentence: str) -> str:
@@ -69,12 +77,16 @@ def normalised(sentence: str) -> str:
     return " ".join(_WORD.findall(sentence.lower()))
 
 
+def unnamed(sentence: str) -> str:
+    """A normalised sentence without the names that differ from text to text."""
+    for pattern, instead in _NAMED:
+        sentence = pattern.sub(instead, sentence)
+    return sentence
+
+
 def known_sentences() -> dict[str, str]:
-    """Identifiers by normalised sentence, with the short notices for every name."""
-    known = {normalised(s): k for k, s in SENTENCES.items()}
-    # A semicolon or a full stop inside a sentence ends it for the reader of texts, too.
-    for key, text in SENTENCES.items():
-        known.setdefault(max(map(normalised, _END.split(text)), key=len), key)
+    """Identifiers by normalised sentence without names, with the short notices for every name of a licence."""
+    known = {unnamed(normalised(s)): k for k, s in SENTENCES.items()}
     for licence, names in NAMES.items():
         for name in [*names, normalised(licence)]:
             for notice in NOTICES:
@@ -87,11 +99,11 @@ def sentence_ids(text: str | None, known: dict[str, str]) -> list[str]:
     """Identifiers of the known sentences of a text, in order.  A sentence may run over lines, or be one line among others."""
     found = []
     for sentence in _END.split(text or ""):
-        whole = known.get(normalised(sentence))
+        whole = known.get(unnamed(normalised(sentence)))
         if whole:
             found.append(whole)
         elif "\n" in sentence:
-            found += filter(None, (known.get(normalised(line)) for line in sentence.split("\n")))
+            found += filter(None, (known.get(unnamed(normalised(line))) for line in sentence.split("\n")))
     return found
 
 

@@ -163,3 +163,22 @@ def test_licenses(spark, tables, documents):
         lines = (texts.pop(r.doc_id) or "").split("\n")
         assert set(r.licenses) == {notices[x.strip()] for x in lines if x.strip() in notices}
     assert not texts
+
+
+def licenses_of(documents, texts):
+    rows = license_rules.scan_licenses(documents(list(enumerate(texts)))).collect()
+    return {texts[r.doc_id]: r.licenses for r in rows}
+
+
+def test_licenses_that_differ_in_few_words(documents):
+    s = license_rules.SENTENCES
+    header = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+              "published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    bsd = s["bsd-grant"] + ":\n\n3. {} used to endorse or promote products derived from this software without specific prior written permission."
+    want = {header.format(2): ["GPL-2.0-or-later"], header.format(3): ["GPL-3.0-or-later"], header.format(9): [],
+            header.format(3).replace(";", ","): ["GPL-3.0-or-later"], s["mpl-terms"] + ". More.": ["MPL-2.0"],
+            bsd.format("Neither the name of the University nor the names of its contributors may be"): ["BSD-3-Clause"],
+            bsd.format("Neither the name of Example Inc. nor the names of its contributors may be"): ["BSD-3-Clause"],
+            bsd.format("The name of the author may not be"): ["BSD-3-Clause"], s["bsd-grant"] + ":": ["BSD-2-Clause"],
+            f"{s['bsd-grant']}:\n{s['bsd-advert']}: This product includes software.\n{s['bsd-endorse']}.": ["BSD-4-Clause"]}
+    assert licenses_of(documents, list(want)) == want
