@@ -28,9 +28,13 @@ NAMES = {
     "CC-BY-SA-4.0": ["cc by sa 4 0", "the creative commons attribution sharealike 4 0 international license"],
     "CC-BY-NC-4.0": ["cc by nc 4 0", "the creative commons attribution noncommercial 4 0 international license"],
 }
-NOTICES = ["licensed under {}", "released under {}", "distributed under {}", "available under {}",
-           "this work is licensed under {}", "this project is licensed under {}", "this software is licensed under {}",
-           "this work is licensed under a {}", "spdx license identifier {}"]
+#: The GNU licences: names, and versions with the SPDX identifier of each.
+GNU = [
+    (["GNU General Public License", "GNU GPL", "GPL"], {"2": "GPL-2.0", "3": "GPL-3.0"}),
+    (["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"],
+     {"2": "LGPL-2.0", "2.1": "LGPL-2.1", "3": "LGPL-3.0"}),
+    (["GNU Affero General Public License", "GNU AGPL", "AGPL"], {"3": "AGPL-3.0"}),
+]
 
 #: Sentences of full licence texts and file headers.
 SENTENCES = {
@@ -63,10 +67,14 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl3-terms"]), ("GPL-2.0-or-later", ["gpl2-terms"]), ("MPL-2.0", ["mpl-terms"]),
 ]
 _WORD = re.compile(r"[a-z0-9]+")
-#: Where sentences end.  The parts of a GNU header and "v. 2.0" stay together.
-_END = re.compile(r"(?<=[.!?])(?<! v\.)\s+|(?<=[:;])\s+(?!\W*(?:you can redistribute it|(?:either\W+)?version\W+\d))|\n\s*\n", re.I)
+#: Where sentences end.  The parts of a GNU header and "v. 2.0" stay together, as does an SPDX line.
+_END = re.compile(r"(?<=[.!?])(?<! v\.)\s+|(?<=[:;])(?<!Identifier:)\s+(?!\W*(?:you can redistribute it|(?:either\W+)?version\W+\d))|\n\s*\n", re.I)
 #: What differs from text to text in a normalised sentence, such as the names of programs and holders.
 _NAMED = [
+    # A notice: "Foo is released under the", but not "Foo is not released under the" or "If Foo is released under the".
+    (re.compile(r"^(?:(?!.*\b(?:if|whether|unless|not?|never|neither|nor|none|nothing)\b|.*\bunder\b.*\bunder\b).*\b(?:is|are) (?:also |now |dual |hereby )?)?"
+                r"(?:licen[sc]ed|released|distributed|available|provided|published) under (?:the terms of )?(?:(?:the|an?) )?"
+                r"|^spdx license identifier "), "notice "),
     (re.compile(r"^.*\b(?=you can redistribute it and or modify it under the terms of )"), ""),
     (re.compile(r"^(?:.*\bn(?:either|or) the names? of .* may be|(?:.* )?the names? of .* may not be) (?=used to endorse )"), ""),
 ]
@@ -89,21 +97,46 @@ def known_sentences() -> dict[str, str]:
     known = {unnamed(normalised(s)): k for k, s in SENTENCES.items()}
     for licence, names in NAMES.items():
         for name in [*names, normalised(licence)]:
-            for notice in NOTICES:
-                known.setdefault(notice.format(name), f"notice-{licence}")
-                known.setdefault(f"{notice.format(name)} license", f"notice-{licence}")
+            for end in ("", " license", " licence"):
+                known.setdefault(f"notice {name.removeprefix('the ')}{end}", f"notice-{licence}")
+    for names, versions in GNU:
+        for version, licence in versions.items():
+            for name in names:
+                _add_gnu(known, name, version, licence)
     return known
 
 
+def _add_gnu(known: dict[str, str], name: str, version: str, licence: str) -> None:
+    """Add the notices and file headers of one version of a GNU licence, for that version only and with later ones."""
+    later, only = f"{licence}-or-later", f"{licence}-only"
+    for number in {version, licence.rpartition("-")[2]}:
+        for form in (f"version {number}", f"v{number}", number):
+            for end, meant in (("", licence), (" only", only), (" or later", later), (" or any later version", later),
+                               (" or (at your option) any later version", later)):
+                known.setdefault(normalised(f"notice {name} {form}{end}"), f"notice-{meant}")
+    terms, by = f"you can redistribute it and/or modify it under the terms of the {name}", "as published by the Free Software Foundation"
+    for start in ("", "either "):
+        known.setdefault(normalised(f"{terms} {by} {start}version {version} of the License or (at your option) any later version"),
+                         f"notice-{later}")
+    for header in (f"{terms} {by} version {version} of the License", f"{terms} {by} version {version}", f"{terms} version {version} {by}",
+                   f"{terms} {by} version {version} only"):
+        known.setdefault(normalised(header), f"notice-{only}")
+
+
 def sentence_ids(text: str | None, known: dict[str, str]) -> list[str]:
-    """Identifiers of the known sentences of a text, in order.  A sentence may run over lines, or be one line among others."""
+    """Identifiers of the known sentences of a text, in order.  A sentence may run over lines, or be one to three lines among others."""
     found = []
     for sentence in _END.split(text or ""):
         whole = known.get(unnamed(normalised(sentence)))
         if whole:
             found.append(whole)
         elif "\n" in sentence:
-            found += filter(None, (known.get(unnamed(normalised(line))) for line in sentence.split("\n")))
+            lines, at = [normalised(line) for line in sentence.split("\n")], 0
+            while at < len(lines):
+                spans = ((size, known.get(unnamed(" ".join(lines[at:at + size])))) for size in (3, 2, 1))
+                size, own = next((span for span in spans if span[1]), (1, None))
+                found += [own] if own else []
+                at += size
     return found
 
 
@@ -126,7 +159,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = known_sentences()
-        rules = RULES + [(licence, [f"notice-{licence}"]) for licence in NAMES]
+        notices = sorted({key for key in known.values() if key.startswith("notice-")})
+        rules = RULES + [(key.removeprefix("notice-"), [key]) for key in notices]
         for rows in batches:
             ids = [sentence_ids(text, known) for text in rows.text]
             yield pd.DataFrame({"doc_id": rows.doc_id, "sentence_ids": ids,

@@ -182,3 +182,18 @@ def test_licenses_that_differ_in_few_words(documents):
             bsd.format("The name of the author may not be"): ["BSD-3-Clause"], s["bsd-grant"] + ":": ["BSD-2-Clause"],
             f"{s['bsd-grant']}:\n{s['bsd-advert']}: This product includes software.\n{s['bsd-endorse']}.": ["BSD-4-Clause"]}
     assert licenses_of(documents, list(want)) == want
+
+
+def test_licenses_in_notices_about_any_program(documents):
+    header = ("Example is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} General Public License as "
+              "published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    want = {"Foo is released under the MIT License.": ["MIT"], "Some prose. Foo and Bar are\navailable under the terms of the MIT license.": ["MIT"],
+            "This file is licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+            "A is licensed under the MIT License\nB is licensed\nunder the ISC License": ["MIT", "ISC"],
+            "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+            "# SPDX-License-Identifier: LGPL-2.1-or-later\nimport os": ["LGPL-2.1-or-later"],
+            "Foo is distributed under the GNU GPL v3 or later.": ["GPL-3.0-or-later"],
+            header.format("Lesser", "2.1"): ["LGPL-2.1-or-later"], header.format("Lesser", 3): ["LGPL-3.0-or-later"],
+            header.format("Affero", 3): ["AGPL-3.0-or-later"], "Foo is not released under the MIT License.": [],
+            "Ask whether Foo is released under the MIT License.": [], "Foo was rewritten under the MIT License.": []}
+    assert licenses_of(documents, list(want)) == want
