@@ -56,10 +56,15 @@ _PSEUDO_BASE = -(2 ** 62)  # far below any real bucket index
 
 
 def with_time_parts(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
-    """Add ``timestamp_parsed`` and its UTC calendar parts."""
-    parsed = df.withColumn("timestamp_parsed", parse_event_time(F.col(time_col)))
-    parts = time_part_columns(F.col("timestamp_parsed"))
-    return parsed.withColumns(parts)
+    """Add ``timestamp_parsed`` and its UTC calendar parts, in place of any columns of these names.
+
+    The parser is the costly part.  As an ordinary column the optimiser would copy it into every filter and grouping
+    key that uses the time; as a generated one it runs once a row, and all later steps read its result.
+    """
+    others = [F.col(f"`{c}`") for c in df.columns if c not in TIME_PART_COLUMNS]
+    parsed = (df.select(*others, parse_event_time(F.col(time_col)).alias("_parsed"))
+              .select(*others, F.explode(F.array("_parsed")).alias("timestamp_parsed")))
+    return parsed.withColumns(time_part_columns(F.col("timestamp_parsed")))
 
 
 def with_address(df: DataFrame, ip_col: str = "ip") -> DataFrame:
