@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import (curve_packing, dual_tree, license_rules, line_runs, near_duplicates, phrase_index,
+from logsift.llm import (curve_packing, dual_tree, license_rules, line_runs, multi_index, near_duplicates, phrase_index,
                          quality_trees, slot_shards, warc_members)
 
 
@@ -69,6 +69,12 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return dual_tree.top_k(_table(spark, tables, "embeddings"), "vec_id % 50 = 0")
 
 
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """How many vectors of its label each vector nearly equals, its group of them, and whether it is the one kept."""
+    groups = multi_index.near_duplicate_vectors(_table(spark, tables, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """A shard from 0 to 15 for every document, shards being of nearly equal size."""
     placed = slot_shards.assign_shards(_table(spark, tables, "documents"), shards=16)
