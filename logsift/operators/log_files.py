@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.operators.cleaning import drop_duplicates
-from logsift.sources.csv_files import LOG_COLUMNS, csv_scan, headers
+from logsift.sources.csv_files import LOG_COLUMNS, csv_scan, headers, log_columns, scan_all_columns
 
 RECORD_KEY = ["file_name", "record_no"]
 
@@ -14,22 +13,20 @@ RECORD_KEY = ["file_name", "record_no"]
 def clean_records(scanned: DataFrame) -> DataFrame:
     """Drop records missing any of their file's own columns, then exact copies.
 
-    ``scanned`` is :func:`csv_scan` output with the header ``columns``.  A
-    column the file lacks does not count as missing.  Of records equal in
-    all log columns within one file, the smallest ``record_no`` is kept;
-    files never mix.
+    ``scanned`` is what :func:`scan_all_columns` returns, and so is the result.  Of records equal in all columns of
+    their file the smallest ``record_no`` is kept; files never mix.
     """
-    missing = F.lit(False)
-    for c in LOG_COLUMNS:
-        missing = missing | (F.array_contains("columns", c) & F.col(c).isNull())
-    present = scanned.where(~missing)
-    kept = drop_duplicates(present, ["file_name", *LOG_COLUMNS], RECORD_KEY)
-    return kept.select(*RECORD_KEY, *LOG_COLUMNS)
+    whole = scanned.where(~F.exists("values", lambda v: v.isNull()))
+    return whole.groupBy("file_name", "columns", "values").agg(F.min("record_no").alias("record_no")).select(scanned.columns)
 
 
-def clean_log_files(lines: DataFrame) -> DataFrame:
-    """Cleaned records of every CSV log file: file_name, record_no, six log columns."""
-    return clean_records(csv_scan(lines, keep_columns=True))
+def clean_log_files(lines: DataFrame, keep_values: bool = False) -> DataFrame:
+    """Cleaned records of every CSV log file: file_name, record_no, six log columns.
+
+    With ``keep_values`` all values of a record are added, in the order of its file's header.
+    """
+    cleaned = clean_records(scan_all_columns(lines)).select(*RECORD_KEY, *log_columns("values"), "values")
+    return cleaned if keep_values else cleaned.select(*RECORD_KEY, *LOG_COLUMNS)
 
 
 def file_shapes(lines: DataFrame, cleaned: DataFrame) -> DataFrame:

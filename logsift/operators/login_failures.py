@@ -1,51 +1,23 @@
 """Successful logins that follow failed ones from the same address.
 
-Counting the distinct users of a sliding window has no built-in window function that keeps its state from row to row.
-So log-in lines are dealt by (address, time slice as long as the window), every failure also into the next slice, and
-each slice is read once in time order while the failures of the last minutes are kept.  A busy address spreads over as
-many tasks as it has slices, and work grows with the lines, not with pairs of them.
+How many failures fall in the minutes before a login is the difference of two running totals over the lines of its address.  How many
+users they name is one too: a failure counts for its user until that user's next failure, or until the window has passed, so the users are
+the failures that count at the moment of the login.  Running totals are taken in even blocks, so an address or
+user under attack is spread over many tasks, even where all lines fall into one minute.
 """
 
 from __future__ import annotations
 
-from collections import Counter, deque
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.timestamps import MICROS_PER_SECOND, whole_units
+from logsift.functions.timestamps import MICROS_PER_SECOND
+from logsift.operators.ordering import materialise, running_totals
 
 SUCCESS, FAILURE = "login_success", "login_failed"
 
-
-def _count_recent_failures(span: int):
-    """Reads lines ordered by address, slice, time and line; gives a row for each login with failures before it."""
-    schema = pa.schema([("line_id", pa.int64()), ("failures", pa.int64()), ("failed_users", pa.int64()),
-                        ("own_failures", pa.int64()), ("user", pa.string()), ("ip_clean", pa.string()), ("us", pa.int64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, recent, by_user = None, deque(), Counter()
-        for batch in batches:
-            found = []
-            for ip, part, us, line, user, failed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if place != (ip, part):
-                    place, recent, by_user = (ip, part), deque(), Counter()
-                while recent and recent[0][0] < us - span:
-                    gone = recent.popleft()[1]
-                    by_user[gone] -= 1
-                    if not by_user[gone]:
-                        del by_user[gone]
-                if failed:
-                    recent.append((us, user))
-                    by_user[user] += 1
-                elif recent:
-                    own = 0 if user is None else by_user[user] if user in by_user else 0
-                    found.append((line, len(recent), len(by_user) - (None in by_user), own, user, ip, us))
-            columns = zip(*found, strict=True) if found else [[]] * len(schema)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
-    return run
+#: At one instant windows begin before all lines, and end after them.
+_FIRST, _LINE, _LAST = 0, 1, 2
 
 
 def logins_after_failures(lines: DataFrame, window_seconds: int = 600) -> DataFrame:
@@ -54,16 +26,36 @@ def logins_after_failures(lines: DataFrame, window_seconds: int = 600) -> DataFr
     ``lines`` holds ``line_id, user, event, ip_clean, timestamp_parsed``; lines without a time take no part.  Of lines at
     one instant, those with smaller ``line_id`` come first.
     """
-    span = window_seconds * MICROS_PER_SECOND
-    failed = F.col("event") == FAILURE
-    timed = (lines.where(F.col("event").isin(SUCCESS, FAILURE) & F.col("timestamp_parsed").isNotNull())
-             .withColumn("_us", F.unix_micros("timestamp_parsed"))
-             .withColumn("_slice", whole_units(F.col("_us"), span)))
-    slices = F.when(failed, F.array(F.col("_slice"), F.col("_slice") + 1)).otherwise(F.array("_slice"))
-    order = ["ip_clean", "_slice", "_us", "line_id"]
-    dealt = (timed.select("ip_clean", F.explode(slices).alias("_slice"), "_us", "line_id", "user", failed.alias("_failed"))
-             .repartition("ip_clean", "_slice").sortWithinPartitions(*order))
-    counted = dealt.mapInArrow(_count_recent_failures(span), "line_id long, failures long, failed_users long, "
-                               "own_failures long, user string, ip_clean string, us long")
-    return counted.select("line_id", "user", "ip_clean", F.timestamp_micros("us").alias("timestamp_parsed"),
-                          "failures", "failed_users", "own_failures")
+    span = F.lit(window_seconds * MICROS_PER_SECOND)
+    timed = materialise(lines.where(F.col("event").isin(SUCCESS, FAILURE) & F.col("timestamp_parsed").isNotNull()).select(
+        "ip_clean", "user", "line_id", F.unix_micros("timestamp_parsed").alias("_at"), F.lit(_LINE).alias("_rank"),
+        (F.col("event") == FAILURE).cast("long").alias("_failed")))
+    order = ["_at", "_rank", "line_id"]
+
+    # A login looks from where it stands and from where its window begins.
+    logins = timed.where("_failed = 0")
+    looks = logins.withColumn("_sign", F.lit(1)).unionByName(
+        logins.withColumns({"_at": F.col("_at") - span, "_rank": F.lit(_FIRST), "_sign": F.lit(-1)}))
+    seen = timed.where("_failed = 1").withColumn("_sign", F.lit(0)).unionByName(looks)
+
+    by_user = materialise(running_totals(seen.where(F.col("user").isNotNull()), ["ip_clean", "user"], order, ["_failed"]))
+    own = by_user.where("_sign != 0").select("line_id", (F.col("_sign") * F.col("cum__failed")).alias("own_failures"))
+    failures = by_user.where("_failed = 1").select("ip_clean", "user", "line_id", "_at", "cum__failed")
+    following = failures.select("ip_clean", "user", F.col("line_id").alias("_next_id"), F.col("_at").alias("_next_at"),
+                                (F.col("cum__failed") - 1).alias("cum__failed"))
+    replaced = F.coalesce(F.col("_next_at") <= F.col("_at") + span, F.lit(False))
+    passed = failures.join(following, ["ip_clean", "user", "cum__failed"], "left").select(
+        "ip_clean", "user", F.when(replaced, F.col("_next_id")).otherwise(F.col("line_id")).alias("line_id"),
+        F.when(replaced, F.col("_next_at")).otherwise(F.col("_at") + span).alias("_at"),
+        F.when(replaced, F.lit(_LINE)).otherwise(F.lit(_LAST)).alias("_rank"),
+        F.lit(0).cast("long").alias("_failed"), F.lit(0).alias("_sign"), F.lit(-1).alias("_counts"))
+
+    counts = F.when((F.col("_failed") == 1) & F.col("user").isNotNull(), 1).otherwise(0)
+    totals = running_totals(seen.withColumn("_counts", counts).unionByName(passed), ["ip_clean"], [*order, "_counts"], ["_failed", "_counts"])
+    found = totals.where("_sign != 0").select(
+        "line_id", "user", "ip_clean", F.when(F.col("_sign") == 1, F.col("_at")).alias("_at"), (F.col("_sign") * F.col("cum__failed")).alias("failures"),
+        F.when(F.col("_sign") == 1, F.col("cum__counts")).alias("failed_users"))
+    both = found.unionByName(own, allowMissingColumns=True).groupBy("line_id").agg(
+        F.max("user").alias("user"), F.max("ip_clean").alias("ip_clean"), F.timestamp_micros(F.max("_at")).alias("timestamp_parsed"),
+        F.sum("failures").alias("failures"), F.max("failed_users").alias("failed_users"), F.coalesce(F.sum("own_failures"), F.lit(0)).alias("own_failures"))
+    return both.where("failures > 0")

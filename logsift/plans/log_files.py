@@ -53,8 +53,9 @@ def clean_log_files(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Clean each CSV log file on its own and write one cleaned CSV per input file."""
     lines = _lines(spark, tables_dir)
     target = out_dir or fresh_output_dir(spark, "clean_log_files")
-    cleaned = write_parquet(clean_files(lines), f"{target}/records")
-    csv_files.write_log_files(cleaned, csv_files.headers(lines), f"{target}/files")
+    whole = write_parquet(clean_files(lines, keep_values=True), f"{target}/records")
+    csv_files.write_log_files(whole, csv_files.headers(lines), f"{target}/files")
+    cleaned = whole.drop("values")
     shapes = write_parquet(file_shapes(lines, cleaned), f"{target}/shapes")
     log.info("cleaned %d files", shapes.count())
     return cleaned
@@ -73,16 +74,16 @@ def accepted_lines(lines: DataFrame, required=feat.REQUIRED_COLUMNS) -> tuple[Da
     return lines.join(ok, "file_name", "left_semi"), rejected
 
 
-def features_from_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def features_from_lines(lines: DataFrame, keep_values: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Feature table over the cleaned records of all accepted files, the rejected files and the records.
 
     The row order that breaks time ties is (file_name, record_no); addresses
-    group across files.
+    group across files.  With ``keep_values`` the records hold all values of their files.
     """
     accepted, rejected = accepted_lines(lines)
     # the feature job reads its input twice (narrow and wide pass): assemble records once
-    cleaned = materialise(clean_files(accepted))
-    rows = fill_numeric_nulls(feat.address_time_features(cleaned, order_cols=RECORD_KEY))
+    cleaned = materialise(clean_files(accepted, keep_values))
+    rows = fill_numeric_nulls(feat.address_time_features(cleaned.drop("values"), order_cols=RECORD_KEY))
     return rows, rejected, cleaned
 
 
@@ -91,14 +92,14 @@ def log_files_to_features(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Chain raw CSV files through cleaning into the feature table (written).
 
     With ``write_files`` the cleaned records are also written back as one
-    CSV per accepted file.
+    CSV per accepted file, with a header only where no record is left.
     """
     target = out_dir or fresh_output_dir(spark, "log_files_to_features")
     lines = _lines(spark, tables_dir)
-    rows, rejected, cleaned = features_from_lines(lines)
+    rows, rejected, cleaned = features_from_lines(lines, keep_values=write_files)
     if write_files:
-        csv_files.write_log_files(cleaned, csv_files.headers(lines).join(
-            cleaned.select("file_name").distinct(), "file_name", "left_semi"), f"{target}/cleaned_files")
+        accepted = csv_files.headers(lines).join(rejected, "file_name", "left_anti")
+        csv_files.write_log_files(cleaned, accepted, f"{target}/cleaned_files")
     rejected = write_parquet(rejected, f"{target}/rejected_files")
     log.warning("%d files rejected; %s/rejected_files lists them with their missing columns", rejected.count(), target)
     return write_parquet(rows, f"{target}/features")

@@ -116,13 +116,22 @@ def sample_summary(samples: DataFrame, value: str = "value", category: str = "ca
     return out
 
 
+def in_reading_order(summary: DataFrame) -> DataFrame:
+    """The description first, its statistics as usual, then the categories."""
+    labels = F.array(*[F.lit(label) for label in dict(TEXT_LABELS[:1] + NUMERIC_LABELS + TEXT_LABELS)])
+    place = F.when(F.col("section") == "describe", F.array_position(labels, F.col("row_label")))
+    return summary.orderBy("section", place, "row_label", F.desc("column_name"))
+
+
 def sample_summary_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Summary table of the value sample, its 20-bin histogram and its first five rows."""
+    """Summary table of the value sample, its 20-bin histogram and its first five rows (``first_rows``), all written.
+
+    The summary is also written as CSV files that give it in reading order, one after the other.
+    """
     target = out_dir or fresh_output_dir(spark, "sample_summary_report")
     samples = read_table(spark, tables_dir, "value_samples")
     summary = write_parquet(sample_summary(samples), f"{target}/summary")
-    write_csv(summary.coalesce(1), f"{target}/summary_csv")
+    write_csv(in_reading_order(summary), f"{target}/summary_csv")
     write_parquet(prof.histogram(samples, "value", 20), f"{target}/histogram")
-    for row in head_rows(samples, 5, "sample_id").collect():
-        log.info("%s", row.asDict())
+    write_csv(head_rows(samples, 5, "sample_id"), f"{target}/first_rows")
     return summary

@@ -115,10 +115,13 @@ def split_fields(record_text: Column) -> Column:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """``file_name, columns``: the header names of line 1, split on commas."""
+    """``file_name, columns``: the header names of line 1."""
     first = lines.where(F.col("line_no") == 1)
-    names = _strip_line_end(F.regexp_replace("text", "^﻿", ""))
-    return first.select("file_name", F.split(names, ",").alias("columns"))
+    text = _strip_line_end(F.regexp_replace("text", "^﻿", ""))
+    fields = split_fields(text)
+    # The fields of a text that does not end with a comma are followed by an empty one.
+    quoted = F.when(text.endswith(","), fields).otherwise(F.slice(fields, F.lit(1), F.size(fields) - 1))
+    return first.select("file_name", F.when(F.contains(text, F.lit('"')), quoted).otherwise(F.split(text, ",")).alias("columns"))
 
 
 def _field_of(fields: Column, columns: Column, name: str) -> Column:
@@ -141,15 +144,21 @@ def attach_headers(recs: DataFrame, heads: DataFrame) -> DataFrame:
     return recs.join(F.broadcast(heads) if small else heads, "file_name", "inner")
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Data records with their file's header names (``columns``) and the raw text of their fields (``_fields``)."""
+    recs = records(lines).where(F.col("ordinal") > 1)
+    return attach_headers(recs, headers(lines)).select(
+        "file_name", (F.col("ordinal") - 1).alias("record_no"), "columns", split_fields(F.col("text")).alias("_fields"))
+
+
 def raw_records(lines: DataFrame) -> DataFrame:
     """Data records with the six log columns as raw text (no missing-value tokens)."""
-    recs = records(lines).where(F.col("ordinal") > 1)
-    joined = attach_headers(recs, headers(lines)).withColumn("_fields", split_fields(F.col("text")))
-    return joined.select(
-        "file_name", (F.col("ordinal") - 1).alias("record_no"),
-        *[_field_of(F.col("_fields"), F.col("columns"), c).alias(c) for c in LOG_COLUMNS],
-        "columns",
-    )
+    return _with_fields(lines).select("file_name", "record_no", *log_columns("_fields"))
+
+
+def log_columns(fields: str) -> list[Column]:
+    """The six log columns of records with ``columns`` and an array of fields in that order; null where the file lacks one."""
+    return [_field_of(F.col(fields), F.col("columns"), c).alias(c) for c in LOG_COLUMNS]
 
 
 def to_missing(value: Column) -> Column:
@@ -157,15 +166,21 @@ def to_missing(value: Column) -> Column:
     return F.when((value == "") | value.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
-def csv_scan(lines: DataFrame, keep_columns: bool = False) -> DataFrame:
+def csv_scan(lines: DataFrame) -> DataFrame:
     """Typed rows of every data record: file_name, record_no and the six log columns.
 
     Missing-value tokens become null; columns a file lacks are null.
     """
-    raw = raw_records(lines)
-    out = raw.select("file_name", "record_no", *[to_missing(F.col(c)).alias(c) for c in LOG_COLUMNS],
-                     "columns")
-    return out if keep_columns else out.drop("columns")
+    return raw_records(lines).select("file_name", "record_no", *[to_missing(F.col(c)).alias(c) for c in LOG_COLUMNS])
+
+
+def scan_all_columns(lines: DataFrame) -> DataFrame:
+    """Every data record with all columns of its file: file_name, record_no, ``columns`` (names) and ``values``.
+
+    Missing-value tokens and fields that a record lacks are null.
+    """
+    values = F.transform("columns", lambda _, k: to_missing(F.try_element_at(F.col("_fields"), k + 1)))
+    return _with_fields(lines).select("file_name", "record_no", "columns", values.alias("values"))
 
 
 def event_scan(lines: DataFrame) -> DataFrame:
@@ -196,21 +211,19 @@ def _csv_quote(value: Column) -> Column:
 
 
 def write_log_files(rows: DataFrame, file_headers: DataFrame, out_dir: str) -> None:
-    """Write one CSV per file of ``file_headers``, each with its own header and columns.
+    """Write one CSV per file of ``file_headers``, each with its own header and all of its columns.
 
-    ``rows`` holds ``file_name, record_no`` and the log columns;
+    ``rows`` holds ``file_name, record_no, values`` of these files, values in header order;
     ``file_headers`` holds ``file_name, columns``.  Records are written in
     ``record_no`` order under ``out_dir/file_name=<escaped name>/``; a file
     without records still gets its header.  Each output file is written by
     one task, as a single file must be.
     """
-    value_of = F.create_map(*[x for c in LOG_COLUMNS for x in (F.lit(c), F.col(c))])
-    body = (attach_headers(rows, file_headers)
-            .select("file_name", F.col("record_no").cast("long").alias("_order"),
-                    F.array_join(F.transform("columns", lambda name: _csv_quote(
-                        F.element_at(value_of, name))), ",").alias("value")))
-    head = file_headers.select("file_name", F.lit(0).cast("long").alias("_order"),
-                               F.array_join("columns", ",").alias("value"))
+    def as_line(fields: str) -> Column:
+        return F.array_join(F.transform(fields, _csv_quote), ",").alias("value")
+
+    body = rows.select("file_name", F.col("record_no").cast("long").alias("_order"), as_line("values"))
+    head = file_headers.select("file_name", F.lit(0).cast("long").alias("_order"), as_line("columns"))
     (head.unionByName(body)
      .repartition("file_name")
      .sortWithinPartitions("file_name", "_order")

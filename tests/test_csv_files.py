@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsift.operators.features import FEATURE_COLUMNS
-from logsift.operators.log_files import clean_log_files
+from logsift.operators.log_files import clean_log_files, clean_records
 from logsift.plans import log_files as jobs
 from logsift.sources import csv_files
 from logsift.sqlref import load_sql
@@ -111,13 +111,40 @@ def test_clean_log_files_matches_reference(spark, data_root, small_lines, folder
     got = clean_log_files(lines)
     assert_same(got.toPandas(), _clean_reference(lines.toPandas()), ["file_name", "record_no"])
     # Cleaning the cleaned records again changes nothing.
-    from logsift.operators.log_files import clean_records
-    twice = clean_records(got.join(csv_files.headers(lines), "file_name"))
-    assert_same(twice.toPandas(), got.toPandas(), ["file_name", "record_no"])
+    once = clean_records(csv_files.scan_all_columns(lines))
+    assert_same(clean_records(once).toPandas(), once.toPandas(), ["file_name", "record_no"])
+
+
+@pytest.fixture
+def wide_lines(spark):
+    """Made up: a file with columns that are no log columns, one that loses all records, and one without addresses."""
+    files = {
+        "wide.csv": ['timestamp,user,event,ip,host,"name, long"\n', "t,u,e,i,h1,1\n", "t,u,e,i,h2,1\n", "t,u,e,i,,1\n", "t,u,e,i,h1,1\n",
+                     't,u,e,i,h1,"a, ""b"""\n', "t,u,e,i,h1\n"],
+        "empty.csv": ["timestamp,user,event,ip,host\n", "t,u,e,i,NA\n"],
+        "short.csv": ["timestamp,event\n", "t,e\n"],
+    }
+    rows = [(k, name, k + 1, text) for name, lines in files.items() for k, text in enumerate(lines)]
+    return spark.createDataFrame(rows, "line_key long, file_name string, line_no long, text string")
+
+
+def test_records_are_cleaned_by_all_columns_of_their_file(wide_lines):
+    rows = clean_log_files(wide_lines, keep_values=True).orderBy("file_name", "record_no").collect()
+    assert [(r.file_name, r.record_no, r["values"][4:]) for r in rows] == [
+        ("short.csv", 1, []), ("wide.csv", 1, ["h1", "1"]), ("wide.csv", 2, ["h2", "1"]), ("wide.csv", 5, ["h1", 'a, "b"'])]
+    assert {(r.timestamp, r.user, r.event, r.status, r.ip) for r in rows[1:]} == {("t", "u", "e", None, "i")}
+
+
+def test_cleaned_files_keep_their_columns(spark, wide_lines, tmp_path):
+    wide_lines.write.parquet(f"{tmp_path}/tables/csv_lines.parquet")
+    jobs.log_files_to_features(spark, f"{tmp_path}/tables", out_dir=f"{tmp_path}/out", write_files=True)
+    files = {p.parent.name: p.read_text() for p in (tmp_path / "out" / "cleaned_files").glob("*/part-*")}
+    assert files == {"file_name=empty.csv": "timestamp,user,event,ip,host\n",
+                     "file_name=wide.csv": 'timestamp,user,event,ip,host,"name, long"\nt,u,e,i,h1,1\nt,u,e,i,h2,1\nt,u,e,i,h1,"a, ""b"""\n'}
 
 
 def test_written_files_read_back(spark, small_lines, tmp_path):
-    cleaned = clean_log_files(small_lines)
+    cleaned = clean_log_files(small_lines, keep_values=True)
     out = str(tmp_path / "files")
     csv_files.write_log_files(cleaned, csv_files.headers(small_lines), out)
     import glob
@@ -131,7 +158,7 @@ def test_written_files_read_back(spark, small_lines, tmp_path):
             rows.append((i * 1000 + j, name, j + 1, t))
     back = spark.createDataFrame(rows, "line_key long, file_name string, line_no long, text string")
     assert_same(csv_files.csv_scan(back).toPandas().sort_values(["file_name", "record_no"]).reset_index(drop=True),
-                cleaned.toPandas().assign(record_no=lambda d: d.groupby("file_name").cumcount() + 1)
+                cleaned.drop("values").orderBy("file_name", "record_no").toPandas().assign(record_no=lambda d: d.groupby("file_name").cumcount() + 1)
                 .sort_values(["file_name", "record_no"]).reset_index(drop=True),
                 ["file_name", "record_no"])
 

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsift.operators.features import address_time_features, feature_table
-from logsift.operators.training import BASELINE_FEATURES, scaling_stats
-from logsift.plans import detection, features, log_files
+from logsift.operators.training import BASELINE_FEATURES, PROXY_LABEL, scaling_stats, training_label
+from logsift.plans import detection, features, log_files, reports
 
 
 def test_event_counts_are_written_in_key_order(spark, sf0001, tmp_path):
@@ -42,7 +42,7 @@ def test_balanced_model_is_at_the_minimum(spark, sf0001):
     beta = np.array([terms[f] for f in BASELINE_FEATURES])
     weight = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (1 - y).sum()))
     miss = weight * (1 / (1 + np.exp(-(x @ beta + terms["intercept"]))) - y)
-    assert np.abs(np.r_[x.T @ miss + beta, miss.sum()]).max() < 1e-5 * len(y)
+    assert np.abs(np.r_[x.T @ miss + beta, miss.sum()]).max() < 1e-6 * len(y)
 
 
 def test_scores_of_a_given_model(spark, sf0001, tmp_path, monkeypatch):
@@ -69,3 +69,20 @@ def test_without_users_every_address_has_one(spark):
     got = address_time_features(spark.createDataFrame(rows, "line_id long, timestamp string, ip string"))
     assert "user" not in got.columns
     assert {r.unique_users_per_ip for r in got.collect()} == {1}
+
+
+def test_sample_report_is_written_in_order_with_its_first_rows(spark, data_root, tmp_path):
+    reports.sample_summary_report(spark, str(data_root / "odd"), out_dir=str(tmp_path))
+    lines = [line for part in sorted((tmp_path / "summary_csv").glob("part-*.csv")) for line in part.read_text().splitlines()[1:]]
+    assert [line.split(",")[1] for line in lines[:12]] == ["count", "count", "mean", "std", "min", "25%", "50%", "75%", "max", "unique", "top", "freq"]
+    categories = [line.split(",")[1] for line in lines[12:]]
+    assert categories == sorted(categories) and all(line.startswith("mean_per_category,") for line in lines[12:])
+    first = spark.read.option("header", True).csv(f"{tmp_path}/first_rows").toPandas()
+    smallest = spark.read.parquet(str(data_root / "odd" / "value_samples.parquet")).orderBy("sample_id").limit(5).toPandas()
+    assert sorted(first.sample_id.astype(int)) == smallest.sample_id.tolist() and set(first.position) == set("12345")
+
+
+def test_a_missing_label_is_reported(spark, caplog):
+    rows = spark.createDataFrame([("error",)], "event string")
+    assert training_label(rows)[0] == training_label(rows, "verdict")[0] == PROXY_LABEL
+    assert [r.getMessage() for r in caplog.records] == ["no column verdict to train on; the proxy label takes its place"]
