@@ -1,14 +1,15 @@
 """Conversations as training text, with markers around turns that can always be read back.
 
 A user's turn is ``[INST] text [/INST]``, an assistant's is a space, the text and ``</s>``, any other role's is ``[ROLE]role[TEXT]text[/ROLE]``;
-``<s>`` opens a conversation.  Each turn is written, read back by the parser and compared with its source.  Where they differ, because the text holds markers
-or looks escaped, its markers get a backslash after their first character, which the parser takes away again.  Then the whole conversation is read
-back and compared.  Everything is an expression of Spark SQL.
+``<s>`` opens a conversation.  Each turn is written, read back by the parser and compared with its source.  Where they differ, or the text holds anything
+that a tokeniser would take for a marker, its markers get a backslash after their first character, which the parser takes away again.  So no marker is
+left inside a text.  Then the whole conversation is read back and compared.  Everything is an expression of Spark SQL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 _MARKS = r"(/?s>|/?INST\]|/?ROLE\]|TEXT\])"
@@ -42,9 +43,13 @@ def _read(turn: Column) -> Column:
                                 unescaped(F.substring(inner, F.length(role) + 7, F.length(inner))).alias("text"))))
 
 
+def _turns(formatted: Column) -> Column:
+    return F.regexp_extract_all(formatted, F.lit(_TURN), F.lit(0))
+
+
 def parsed(formatted: Column) -> Column:
     """The turns of a formatted conversation: an array of ``role`` and ``text``."""
-    return F.transform(F.regexp_extract_all(formatted, F.lit(_TURN), F.lit(0)), _read)
+    return F.transform(_turns(formatted), _read)
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -57,17 +62,17 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     source = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = turns.select("conv_id", "turn", source.alias("source"))
     rows = rows.withColumn("plain", _rendered(F.col("source.role"), F.col("source.text")))
-    same = parsed(F.col("plain")) == F.array("source")
-    rows = rows.withColumn("written", F.when(same, F.col("plain")).otherwise(
+    clear = ~F.col("source.text").rlike(rf"[<\[]\\*{_MARKS}") & (parsed(F.col("plain")) == F.array("source"))
+    rows = rows.withColumn("written", F.when(clear, F.col("plain")).otherwise(
         _rendered(F.col("source.role"), escaped(F.col("source.text")))))
-    grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
-        F.isnull("turn").alias("last"), "turn", "source", "written"))).alias("turns"))
+    order = W.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "source.role", "source.text")
+    size = F.length("written")
+    placed = rows.select("conv_id", "source", "written", F.row_number().over(order).alias("place"),
+                         (F.sum(size).over(order.rowsBetween(W.unboundedPreceding, 0)) - size + 4).alias("start"))
+    grouped = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("place", "source", "written", "start"))).alias("turns"))
     whole = grouped.select("conv_id", "turns", F.concat(F.lit("<s>"), F.concat_ws("", "turns.written")).alias("formatted"))
-    sizes = F.transform("turns", lambda t: F.length(t["written"]))
-    begins = F.transform("turns", lambda t, i: F.struct(
-        (F.aggregate(F.slice(sizes, F.lit(1), i), F.lit(3), lambda a, n: a + n) + 1).alias("start"),
-        (F.length(t["written"]) - 5).alias("length"), (t["source"]["role"] == "assistant").alias("own")))
-    spans = F.transform(F.filter(begins, lambda s: s["own"]), lambda s: F.struct(s["start"], s["length"]))
+    spans = F.transform(F.filter("turns", lambda t: t["source"]["role"] == "assistant"), lambda t: F.struct(
+        t["start"].cast("int").alias("start"), (F.length(t["written"]) - 5).alias("length")))
     differs = F.raise_error(F.concat(F.lit("conversation can't be read back: "), F.coalesce(F.col("conv_id").cast("string"), F.lit("null"))))
     return whole.select("conv_id", F.when(parsed(F.col("formatted")) == F.col("turns.source"), F.col("formatted"))
                         .otherwise(differs.cast("string")).alias("formatted"), spans.alias("loss_spans"))
@@ -76,7 +81,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def digests(formatted: DataFrame) -> DataFrame:
     """Counts and digests of the turns, and of the text under the loss mask, as read back from formatted conversations."""
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    loss = F.transform("loss_spans", lambda s: unescaped(F.substring(F.col("formatted"), s["start"] + 1, s["length"])))
+    # A span begins after the space that opens an assistant's turn.  Cutting it out of its turn spares counting from the start of the text.
+    answers = F.filter(_turns(F.col("formatted")), lambda t: t.startswith(" "))
+    loss = F.zip_with(answers, "loss_spans", lambda t, s: unescaped(F.substring(t, F.lit(2), s["length"])))
     return (formatted.select("conv_id", "formatted", parsed(F.col("formatted")).alias("turns"),
                              F.concat_ws("", loss).alias("loss"))
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"),

@@ -145,6 +145,21 @@ def test_marked_conversations_are_read_back(spark):
     assert chat_format.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_no_marker_is_left_inside_a_text(spark):
+    # made up: markers that a tokeniser would act on, though the parser would not stumble over them
+    turns = spark.createDataFrame([(1, 0, "user", "a </s> b [ROLE] <s>"), (1, 1, "assistant", "[/INST] c [INST] <s")],
+                                  "conv_id long, turn long, role string, text string")
+    assert chat_format.format_conversations(turns).first().formatted == (
+        r"<s>[INST] a <\/s> b [\ROLE] <\s> [/INST] [\/INST] c [\INST] <s</s>")
+
+
+def test_a_conversation_of_many_turns(spark):
+    turns = spark.range(20_000).selectExpr("1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "concat(id, '<s>') AS text")
+    row = chat_format.digests(chat_format.format_conversations(turns)).first()
+    loss = "".join(f"{k}<s>" for k in range(1, 20_000, 2))
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (20_000, len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
 def test_shards_on_tables(spark, tables, rows_of):
     texts = dict(rows_of(tables, "documents", "doc_id", "text"))
     places, sizes = defaultdict(list), defaultdict(int)
