@@ -67,17 +67,19 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl3-terms"]), ("GPL-2.0-or-later", ["gpl2-terms"]), ("MPL-2.0", ["mpl-terms"]),
 ]
 _WORD = re.compile(r"[a-z0-9]+")
-#: Where sentences end.  The parts of a GNU header and "v. 2.0" stay together, as does an SPDX line.
-_END = re.compile(r"(?<=[.!?])(?<! v\.)\s+|(?<=[:;])(?<!Identifier:)\s+(?!\W*(?:you can redistribute it|(?:either\W+)?version\W+\d))|\n\s*\n", re.I)
-#: What differs from text to text in a normalised sentence, such as the names of programs and holders.
-_NAMED = [
-    # A notice: "Foo is released under the", but not "Foo is not released under the" or "If Foo is released under the".
-    (re.compile(r"^(?:(?!.*\b(?:if|whether|unless|not?|never|neither|nor|none|nothing)\b|.*\bunder\b.*\bunder\b).*\b(?:is|are) (?:also |now |dual |hereby )?)?"
-                r"(?:licen[sc]ed|released|distributed|available|provided|published) under (?:the terms of )?(?:(?:the|an?) )?"
-                r"|^spdx license identifier "), "notice "),
-    (re.compile(r"^.*\b(?=you can redistribute it and or modify it under the terms of )"), ""),
-    (re.compile(r"^(?:.*\bn(?:either|or) the names? of .* may be|(?:.* )?the names? of .* may not be) (?=used to endorse )"), ""),
-]
+_SPACE = re.compile(r"\s+")
+#: After a colon or semicolon a GNU header goes on; comment marks may stand between.
+_GOES_ON = re.compile(r"\W{0,20}(?:you can redistribute it|(?:either\W{1,20})?version\W{1,20}\d)", re.I)
+#: How notices begin, and how they go on after the name of a program.
+_RELEASED = r"(?:licen[sc]ed|released|distributed|available|provided|published)"
+_NOTICE = re.compile(rf"{_RELEASED} under |spdx license identifier ")
+_IS_RELEASED = re.compile(rf" (?:is|are) (?:also |now |dual |hereby )?{_RELEASED}$")
+_TERMS = re.compile(r"(?:the terms of )?(?:(?:the|an?) )?")
+#: Words with which a sentence states no licence: "Foo is not released under the", "If Foo is released under the".
+_OPEN = re.compile(r" (?:if|whether|unless|not?|never|neither|nor|none|nothing) ")
+_GNU_TERMS = " you can redistribute it and or modify it under the terms of "
+_NAME = re.compile(r" the names? of ")
+_NO_NAME = re.compile(r" n(?:either|or) the names? of ")
 
 
 def normalised(sentence: str) -> str:
@@ -85,10 +87,44 @@ def normalised(sentence: str) -> str:
     return " ".join(_WORD.findall(sentence.lower()))
 
 
+def sentences(text: str) -> Iterator[str]:
+    """Parts of a text that end with a full stop, colon or the like, or an empty line.
+
+    The parts of a GNU header and "v. 2.0" stay together, as does an SPDX line.  Every white space is looked at once.
+    """
+    begin = 0
+    for space in _SPACE.finditer(text):
+        at, last = space.start(), text[max(0, space.start() - 11):space.start()].lower()
+        if last.endswith((".", "!", "?")):
+            ends = not last.endswith(" v.")
+        elif last.endswith((":", ";")):
+            ends = not last.endswith("identifier:") and not _GOES_ON.match(text, space.end())
+        else:
+            ends = False
+        if ends or space.group().count("\n") > 1:
+            yield text[begin:at]
+            begin = space.end()
+    yield text[begin:]
+
+
 def unnamed(sentence: str) -> str:
-    """A normalised sentence without the names that differ from text to text."""
-    for pattern, instead in _NAMED:
-        sentence = pattern.sub(instead, sentence)
+    """A normalised sentence without the names of programs and holders, which differ from text to text."""
+    whole = f" {sentence} "
+    notice = _NOTICE.match(sentence)
+    begin = notice.end() + 1 if notice else None
+    under = whole.find(" under ")
+    if not notice and under >= 0 and whole.find(" under ", under + 1) < 0 and _IS_RELEASED.search(whole[max(0, under - 40):under]) and not _OPEN.search(whole):
+        begin = under + len(" under ")
+    if begin:
+        return f"notice {whole[_TERMS.match(whole, begin).end():-1]}"
+    terms = whole.rfind(_GNU_TERMS)
+    if terms >= 0:
+        return whole[terms + 1:-1]
+    endorse = whole.rfind(" used to endorse ")
+    if endorse >= 0:
+        before = whole[:endorse]
+        if before.endswith(" may be") and _NO_NAME.search(before) or before.endswith(" may not be") and _NAME.search(before):
+            return whole[endorse + 1:-1]
     return sentence
 
 
@@ -126,7 +162,7 @@ def _add_gnu(known: dict[str, str], name: str, version: str, licence: str) -> No
 def sentence_ids(text: str | None, known: dict[str, str]) -> list[str]:
     """Identifiers of the known sentences of a text, in order.  A sentence may run over lines, or be one to three lines among others."""
     found = []
-    for sentence in _END.split(text or ""):
+    for sentence in sentences(text or ""):
         whole = known.get(unnamed(normalised(sentence)))
         if whole:
             found.append(whole)

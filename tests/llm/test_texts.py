@@ -1,6 +1,7 @@
 """Operations on document texts against their plain restatements."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -197,3 +198,11 @@ def test_licenses_in_notices_about_any_program(documents):
             header.format("Affero", 3): ["AGPL-3.0-or-later"], "Foo is not released under the MIT License.": [],
             "Ask whether Foo is released under the MIT License.": [], "Foo was rewritten under the MIT License.": []}
     assert licenses_of(documents, list(want)) == want
+
+
+@pytest.mark.parametrize("text", ["word: " + " " * 10_000_000 + "version 2", "lorem ipsum dolor " * 500_000, "foo is released under " * 300_000, ": " * 1_000_000])
+def test_long_texts_without_sentences(text):
+    known = license_rules.known_sentences()
+    begun = time.process_time()
+    assert license_rules.sentence_ids(f"{text}\n\nReleased under the MIT License.", known) == ["notice-MIT"]
+    assert time.process_time() - begun < 30
