@@ -8,14 +8,14 @@ together, last word first; their places come from sampled suffix positions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.words import NOT_ALPHANUMERIC, Words, split_words, text_slices
+from logsift.llm.words import NOT_ALPHANUMERIC, Words, mixed, split_words, text_slices
 
 #: Text bytes per shard, benchmark characters per pass, and the distance of sampled suffix positions.
 SHARD_BYTES, PASS_CHARS, SAMPLE = 16 << 20, 32 << 20, 8
@@ -100,11 +100,11 @@ class PhraseIndex:
         sampled = (order % SAMPLE == 0) | (symbols[order - 1] == 0)
         self.sampled, self.places = BitRank(sampled), order[sampled]
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ranges of the suffix order that begin with each row of ``phrases``; rows are right-aligned, with 0 in front."""
-        low = np.zeros(len(phrases), np.int64)
-        high = np.full(len(phrases), self.smaller[-1])
-        for column in phrases.T[::-1]:
+    def search(self, count: int, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Ranges of the suffix order that begin with each of ``count`` phrases, given by their last words, those before, and so on; 0 is none."""
+        low = np.zeros(count, np.int64)
+        high = np.full(count, self.smaller[-1])
+        for column in columns:
             live = (column > 0) & (low < high)
             symbol = column[live]
             low[live] = self.smaller[symbol] + self.tree.rank(symbol, low[live])
@@ -125,23 +125,48 @@ class PhraseIndex:
 
 
 class Phrases:
-    """Distinct windows of the items' words, with the items that hold each."""
+    """All distinct windows of the items' words, as flat arrays; and which items hold each.
+
+    ``words`` numbers the items' words by ``vocabulary``, one after the other.  Phrase ``k`` has ``widths[k]`` of them from ``starts[k]``; its items are
+    those from ``first[k]`` to ``first[k + 1]`` in ``holders``, as places in ``names``.
+    """
 
     def __init__(self, ids: list, texts: list, window: int):
-        words = split_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC)
-        self.vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
-        rows, items = [], []
-        for item, a, b in zip(ids, words.first[:-1], words.first[1:], strict=True):
-            width = min(window, b - a)
-            for at in range(a, b - width + 1 if width else a):
-                rows.append(np.r_[np.zeros(window - width, np.int64), numbers[at:at + width] + 1])
-                items.append(None if item is None else str(item))
-        self.rows, which = np.unique(np.array(rows, np.int64).reshape(-1, window), axis=0, return_inverse=True)
-        self.widths = (self.rows > 0).sum(axis=1)
-        self.items = [set() for _ in self.rows]
-        for k, item in zip(which.ravel(), items, strict=True):
-            if item is not None:
-                self.items[k].add(item)
+        column, hashes, sizes = pa.array(texts, pa.string()), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for a, b in text_slices(column):
+            words = split_words(column.slice(a, b - a), NOT_ALPHANUMERIC)
+            hashes.append(words.hashes)
+            sizes.append(np.diff(words.first))
+        hashes, sizes, self.window = np.concatenate(hashes), np.concatenate(sizes), window
+        self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        self.words = numbers.astype(np.int32) + np.int32(1)
+        self.names = ["" if i is None else str(i) for i in ids]
+        named = np.array([i is not None for i in ids], bool)
+        widths, counts = np.minimum(sizes, window), np.where(sizes > 0, np.maximum(sizes - window, 0) + 1, 0)
+        item = np.repeat(np.arange(len(sizes)), counts)
+        self.widths = widths[item]
+        self.starts = (np.cumsum(sizes) - sizes)[item] + np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
+        # Equal windows have equal digests; neighbours in the order of digests are compared in full.
+        digest = np.zeros(len(item), np.uint64)
+        for column in self.columns():
+            digest = mixed(digest + column.astype(np.uint64))
+        order = np.argsort(digest, kind="stable")
+        differs = digest[order][1:] != digest[order][:-1]
+        for column in self.columns():
+            differs |= column[order][1:] != column[order][:-1]
+        fresh = np.r_[np.ones(min(1, len(order)), bool), differs]
+        pairs = np.unique(np.stack([np.cumsum(fresh) - 1, item[order]], axis=1)[named[item[order]]], axis=0)
+        self.starts, self.widths = self.starts[order][fresh], self.widths[order][fresh]
+        self.first, self.holders = np.searchsorted(pairs[:, 0], np.arange(len(self.starts) + 1)), pairs[:, 1]
+
+    def columns(self) -> Iterator[np.ndarray]:
+        """The phrases' last words, then those before, and so on; 0 where a phrase has no more."""
+        for back in range(1, self.window + 1):
+            yield np.where(self.widths >= back, self.words[np.maximum(self.starts + self.widths - back, 0)], 0)
+
+    def items(self, phrases: np.ndarray) -> set[str]:
+        """The items that hold any of the phrases."""
+        return {self.names[k] for p in phrases for k in self.holders[self.first[p]:self.first[p + 1]]}
 
 
 def found_in(shard: list[Words], phrases: Phrases, earlier: list | None = None) -> list[tuple[int, int, list, list]]:
@@ -157,7 +182,7 @@ def found_in(shard: list[Words], phrases: Phrases, earlier: list | None = None)
     total, n = at, len(first) - 1
     items: list[set] = [set() for _ in range(n)]
     change = np.zeros(total + 1, np.int64)
-    if total and len(phrases.rows):
+    if total and len(phrases.starts):
         hashes = np.concatenate([w.hashes for w in shard])
         known = np.minimum(np.searchsorted(phrases.vocabulary, hashes), len(phrases.vocabulary) - 1)
         numbered = np.where(phrases.vocabulary[known] == hashes, known + 1, 0)
@@ -170,7 +195,7 @@ def found_in(shard: list[Words], phrases: Phrases, earlier: list | None = None)
         symbols, places = np.r_[0, symbols[keep], 0], np.r_[-1, places[keep], -1]
         if symbols.any():
             index = PhraseIndex(symbols, len(phrases.vocabulary))
-            low, high = index.search(phrases.rows)
+            low, high = index.search(len(phrases.starts), phrases.columns())
             counts = high - low
             which = np.repeat(np.arange(len(counts)), counts)
             offset = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -179,8 +204,8 @@ def found_in(shard: list[Words], phrases: Phrases, earlier: list | None = None)
             np.add.at(change, begin + phrases.widths[which], -1)
             owner = np.searchsorted(first, begin, side="right") - 1
             pairs = np.unique(np.stack([owner, which], axis=1), axis=0)
-            for doc, phrase in pairs.tolist():
-                items[doc] |= phrases.items[phrase]
+            for own in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1) if len(pairs) else []:
+                items[own[0, 0]] |= phrases.items(own[:, 1])
     hit = np.cumsum(change[:-1]) > 0
     out, doc, at = [], 0, 0
     for words in shard:
@@ -208,9 +233,9 @@ _TYPES = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("s
           pa.list_(pa.string())]
 
 
-def _searched(benchmark, keep: list[str], window: int, again: bool):
+def _searched(benchmark, keep: list[str], again: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = Phrases(*benchmark.value, window)
+        phrases = benchmark.value
         rows, shard, earlier, held = [], [], [], 0
 
         def done():
@@ -246,7 +271,7 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None =
     items with phrases found, as strings in order.  Null and empty texts have no words.  Items without id mark words but aren't listed.
 
     A benchmark goes to the executors whole if it has at most ``pass_chars`` characters, else in blocks of about that size, one pass
-    over the documents each.
+    over the documents each.  A block's phrases are numbered once, and tasks share the arrays.
     """
     spark = docs.sparkSession
     keep = [c for c in keep or docs.columns if c not in _FOUND]
@@ -255,12 +280,12 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None =
     block = F.pmod(F.xxhash64("text"), F.lit(passes))
     for k in range(passes):
         rows = benchmark.filter(F.col("text").isNotNull() & (block == k)).select("item_id", "text").collect()
-        phrases = spark.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))
+        phrases = spark.sparkContext.broadcast(Phrases([r[0] for r in rows], [r[1] for r in rows], window))
         carried = list(dict.fromkeys([*keep, "text", *(_FOUND if k else ())]))
         out = keep if k == passes - 1 else list(dict.fromkeys([*keep, "text"]))
         types = {f.name: f.dataType.simpleString() for f in docs.schema}
         schema = ", ".join([*(f"`{c}` {types[c]}" for c in out), *(f"{c} {t}" for c, t in _FOUND.items())])
-        docs = docs.select(*carried).mapInArrow(_searched(phrases, out, window, k > 0), schema)
+        docs = docs.select(*carried).mapInArrow(_searched(phrases, out, k > 0), schema)
     return docs
 
 

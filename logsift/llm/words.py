@@ -1,6 +1,6 @@
 """Words, shingles and their hashes over whole Arrow string columns, without a Python loop over words.
 
-A word's hash is a polynomial over its bytes modulo 2**64, taken from one running sum over all texts of a
+A word's hash joins two polynomials over its bytes, modulo two primes, taken from running sums over all texts of a
 slice, then mixed.  A-Z count as a-z.  Hashes are the same in every process and on every run.
 """
 
@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes; a longer text makes a slice of its own.
 SLICE_BYTES = 4 << 20
-_BASE = 0x9E3779B97F4A7C15 | 1
+#: Primes below 2**31, so that products fit in 62 bits, each with the base of its polynomial.
+_FIELDS = ((2**31 - 1, 1_103_515_249), (2**31 - 19, 1_664_525_017))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 #: Spaces and control characters that separate words by white space.
@@ -25,7 +26,7 @@ NOT_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(25
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_powers: dict[int, np.ndarray] = {}
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
 class Words(NamedTuple):
@@ -48,15 +49,28 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return v
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        known = _powers[base] = np.multiply.accumulate(steps)
+def _power(base: int, prime: int, n: int) -> np.ndarray:
+    """``base**k`` modulo ``prime`` for all ``k`` below ``n``."""
+    known = _powers.get((base, prime), np.ones(1, np.uint64))
+    while len(known) < n:
+        step = np.uint64(pow(base, len(known), prime))
+        known = np.concatenate([known, known * step % np.uint64(prime)])
+    if len(known) <= 2 * SLICE_BYTES + 2:  # those of longer texts are computed again
+        _powers[base, prime] = known
     return known[:n]
 
 
+def _polynomials(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """One number for each range of bytes, which does not depend on where it lies."""
+    out = np.zeros(len(starts), np.uint64)
+    values, sums = data.astype(np.uint64) + np.uint64(1), np.zeros(len(data) + 1, np.uint64)
+    for prime, base in _FIELDS:
+        p = np.uint64(prime)
+        np.cumsum(values * _power(base, prime, len(data)) % p, out=sums[1:])
+        out = out << np.uint64(31) | (sums[stops] - sums[starts]) % p * _power(pow(base, -1, prime), prime, len(data) + 1)[starts] % p
+    return out
+
+
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges ``(from, to)`` that hold about ``most`` bytes of text each."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -88,10 +102,7 @@ def split_words(texts: pa.Array, separators: np.ndarray) -> Words:
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
     stops = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum((low.astype(np.uint64) + np.uint64(1)) * _power(_BASE, size), out=sums[1:])
-    hashes = (sums[stops] - sums[starts]) * _power(pow(_BASE, -1, 1 << 64), size + 1)[starts]
-    return Words(mixed(hashes), np.searchsorted(starts, offsets), starts, stops, offsets)
+    return Words(mixed(_polynomials(low, starts, stops)), np.searchsorted(starts, offsets), starts, stops, offsets)
 
 
 def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

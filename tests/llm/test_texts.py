@@ -5,10 +5,12 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from logsift.llm import curve_packing, license_rules, line_runs, near_duplicates, phrase_index, queries
+from logsift.llm.words import WHITE_SPACE, split_words
 from tests.llm import brute
 
 #: Made up for the tests: an ordinary sentence, repeated below with small changes.
@@ -206,3 +208,33 @@ def test_long_texts_without_sentences(text):
     begun = time.process_time()
     assert license_rules.sentence_ids(f"{text}\n\nReleased under the MIT License.", known) == ["notice-MIT"]
     assert time.process_time() - begun < 30
+
+
+def test_words_made_to_collide_differ():
+    """Words that agree under every polynomial hash modulo a power of two."""
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    hashes = split_words(pa.array([word, f"x {other}", word.upper()]), WHITE_SPACE).hashes
+    assert hashes[0] != hashes[2] and hashes[0] == hashes[3]
+
+
+def test_documents_that_share_furniture_form_no_large_group(spark, monkeypatch):
+    """Made up: every document shares a third of its words with all others, and none is a duplicate."""
+    draw = np.random.default_rng(11)
+    common = " ".join(f"menu{k}" for k in range(60))
+    docs = [(i, " ".join(f"w{k}" for k in draw.integers(0, 10**6, 62)) + " " + common) for i in range(3000)]
+    docs += [(10_000 + i, text.replace("menu7 ", "")) for i, text in docs[:20]]
+    groups = {}
+    real = near_duplicates.connected_components
+
+    def watched(links):
+        found = real(links)
+        groups[len(groups)] = found.groupBy("component").count().agg({"count": "max"}).first()[0]
+        return found
+
+    monkeypatch.setattr(near_duplicates, "connected_components", watched)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(8)).collect()
+    assert {(r.doc_id, r.component_id) for r in rows if r.doc_id != r.component_id} == {(10_000 + i, i) for i in range(20)}
+    assert groups[0] <= 3
