@@ -38,6 +38,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
+def with_classes(rows: DataFrame, classes: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with the class of their ``key``, those without one with nulls; ``copies`` says how many rows a class has.
+
+    Classes with more than a thousandth of the rows, fewer than a thousand, go to the rows; so no class's rows have to meet in a task.
+    """
+    total = classes.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    large = classes.filter(F.col("copies") > total / 1000)
+    found = rows.join(F.broadcast(large), key)
+    return found.unionByName(rows.join(F.broadcast(large.select(key)), key, "left_anti").join(classes, key, "left"))
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     """A count and an order-free sum of hashes: equal for equal sets of links."""
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.components import connected_components
+from logsift.llm.components import connected_components, with_classes
 from logsift.llm.storage import stored
 from logsift.llm.vector_shards import BROADCAST_ROWS, matrix, sample, sound, streamed
 
@@ -200,7 +200,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, recall: flo
 
     counts = met.filter("b IS NULL").groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
     found = connected_components(met.filter("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "first_id")
-    classes = (firsts.join(counts, "first_id", "left").join(found, "first_id", "left")
-               .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id")))
-    linked = coded.select("vec_id", "same").join(classes, "same").select("vec_id", "n_links", "component_id")
+    classes = stored(firsts.join(counts, "first_id", "left").join(found, "first_id", "left").select(
+        "same", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id")),
+        "vector-classes")
+    linked = with_classes(coded.select("vec_id", "same"), classes, "same").select("vec_id", "n_links", "component_id")
     return linked.unionByName(rows.filter(~F.col("fit")).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))

@@ -5,8 +5,8 @@
    (round, hash); as many further rounds then serve one bin each.  So no bin stays empty, however
    small the set, and the share of equal bins of two sketches concentrates around the similarity of the sets.
 2. Documents with equal sets form a class, of which only the smallest id goes on.
-3. Bins are cut into bands.  Documents that agree on a band are linked to the smallest id among them; what hangs
-   together through such links forms a candidate group.
+3. Bins are cut into bands.  Documents that agree on a band have their sketches compared, a byte a bin; those that look at all similar
+   enough are linked, and what hangs together through such links forms a candidate group.  So chance matches link nothing.
 4. In each candidate group the full sets are compared.  Groups too large for one task are cut into parts, and each
    pair of parts is compared in a task of its own; a task returns links that hold its rows together, not all pairs.
 5. Components of the confirmed links are the near-duplicate groups.
@@ -14,24 +14,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.components import connected_components
+from logsift.llm.components import connected_components, with_classes
 from logsift.llm.storage import stored
 from logsift.llm.words import WHITE_SPACE, mixed, shingle_sets, split_words, text_slices
 
 #: Bands and bins per band.  Two sets of similarity 0.8 miss all bands with a chance of 1 in 10,000.
 BANDS, BAND_BINS = 50, 8
-#: Shingles that one task compares at once, about eight bytes each.
-PART_SHINGLES = 1_000_000
+#: Shingles that one task compares at once, about eight bytes each, and sketches.
+PART_SHINGLES, PART_SKETCHES = 1_000_000, 20_000
+#: How much less than asked for the share of equal bins may be.  With 400 bins it is seven times the deviation of a share of 0.8.
+LENIENCE = 0.15
 
-_SKETCHED = "doc_id long, n_shingles long, set_key binary, bands array<long>"
+_SKETCHED = "doc_id long, n_shingles long, set_key binary, bands array<long>, marks binary"
 
 
 def sketch(values: np.ndarray, first: np.ndarray, bins: int) -> np.ndarray:
@@ -76,15 +78,17 @@ def _sketched(width: int, bands: int, band_bins: int):
             for a, b in text_slices(batch.column("text")):
                 part = batch.slice(a, b - a)
                 values, first = shingle_sets(split_words(part.column("text"), WHITE_SPACE), width)
-                keys = band_keys(sketch(values, first, bands * band_bins), bands)
+                sketches = sketch(values, first, bands * band_bins)
+                keys, marks = band_keys(sketches, bands), sketches.astype(np.uint8)
                 sizes = np.diff(first)
                 sets = [blake2b(values[i:j], digest_size=16).digest() if j > i else None
                         for i, j in zip(first[:-1], first[1:], strict=True)]
                 ends = np.r_[0, np.cumsum(np.where(sizes > 0, bands, 0))].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sizes), pa.array(sets, pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[sizes > 0].ravel()))],
-                    names=["doc_id", "n_shingles", "set_key", "bands"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[sizes > 0].ravel())),
+                     pa.array([m.tobytes() for m in marks], pa.binary())],
+                    names=["doc_id", "n_shingles", "set_key", "bands", "marks"])
     return run
 
 
@@ -127,9 +131,30 @@ def linked(ids: np.ndarray, sides: np.ndarray, values: np.ndarray, first: np.nda
     return found
 
 
-def _compared(width: int, percent: int):
-    def links(rows: list[pa.RecordBatch]) -> list[tuple[int, int]]:
-        table = pa.Table.from_batches(rows)
+def look_alike(ids: np.ndarray, sides: np.ndarray, marks: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that connect the sketches as all pairs do that share at least ``least`` of their bins.
+
+    Only sketches on different ``sides`` are compared where there are two.  Each is compared with those not reached yet.
+    """
+    waiting, found, two = np.ones(len(ids), bool), [], sides.min() != sides.max()
+    for root in range(len(ids)):
+        if not waiting[root]:
+            continue
+        waiting[root] = False
+        queue = [root]
+        while queue and waiting.any():
+            x = queue.pop()
+            left = np.flatnonzero(waiting & (sides != sides[x]) if two else waiting)
+            near = left[(marks[left] == marks[x]).mean(axis=1) >= least]
+            waiting[near] = False
+            found += [(int(ids[x]), int(ids[y])) for y in near]
+            queue += near.tolist()
+    return found
+
+
+def _exact_links(width: int, percent: int):
+    """Links between documents whose shingle sets are similar enough."""
+    def links(table: pa.Table) -> list[tuple[int, int]]:
         ids, parts = table.column("doc_id").to_numpy(), table.column("part").to_numpy()
         values, sizes = [], []
         for chunk in table.column("text").chunks:
@@ -140,27 +165,55 @@ def _compared(width: int, percent: int):
         sizes = np.concatenate(sizes)
         full = sizes > 0
         return linked(ids[full], parts[full], np.concatenate(values), np.r_[0, np.cumsum(sizes[full])], percent)
+    return links
+
+
+def _likely_links(least: float):
+    """Links between documents whose sketches are similar enough."""
+    def links(table: pa.Table) -> list[tuple[int, int]]:
+        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(len(table), -1)
+        return look_alike(table.column("doc_id").to_numpy(), table.column("part").to_numpy(), marks, least)
+    return links
+
+
+_PLACE = ["group", "low", "high"]
 
+
+def in_parts(members: DataFrame, weight: Column | int, most: int) -> DataFrame:
+    """``members`` (``doc_id``, ``group``) with each group cut into parts of about ``most`` by ``weight``, and copied for each pair of parts."""
+    parts = members.groupBy("group").agg(F.ceil(F.sum(F.lit(weight) if isinstance(weight, int) else weight) / most).cast("long").alias("parts"))
+    return (members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .select("doc_id", "group", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+
+
+def _linked_within(rows: DataFrame, links: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
+    """``(a, b)``: what ``links`` finds among the rows of each pair of parts, one after the other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, now = [], None
+        kept, now, found = [], None, []
 
-        def done():
-            found = np.array(links(kept) if kept else [], np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+        def answer():
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
         for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy() for c in ("component", "low", "high")], axis=1)
+            keys = np.stack([batch.column(c).to_numpy() for c in _PLACE], axis=1)
             cuts = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 if b > a:
                     key = tuple(keys[a])
                     if key != now and kept:
-                        yield done()
+                        found += links(pa.Table.from_batches(kept))
                         kept = []
                     now = key
                     kept.append(batch.slice(a, b - a))
-        yield done()
-    return run
+            yield answer()
+            found = []
+        if kept:
+            found += links(pa.Table.from_batches(kept))
+            yield answer()
+
+    return rows.repartition(*_PLACE).sortWithinPartitions(*_PLACE).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: int = BANDS,
@@ -175,29 +228,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(_sketched(width, bands, band_bins), _SKETCHED), "set-sketches")
     classes = (sketches.filter("n_shingles > 0").groupBy("set_key")
-               .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size")))
+               .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.count("*").alias("copies")))
     firsts = classes.select(F.col("first_id").alias("doc_id"), "size")
 
-    banded = (sketches.join(firsts, "doc_id", "left_semi")
-              .select("doc_id", F.explode("bands").alias("band")))
-    meeting = (banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-               .filter("most > least").select("band", "least"))
-    candidates = connected_components(banded.join(meeting, "band").filter("doc_id > least")
-                                      .select("doc_id", "least").distinct())
-
-    grouped = candidates.select(F.col("node").alias("doc_id"), "component").join(firsts, "doc_id")
-    parts = grouped.groupBy("component").agg(F.ceil(F.sum("size") / part_shingles).cast("long").alias("parts"))
-    placed = (grouped.join(parts, "component")
-              .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-              .select("doc_id", "component", "part", F.least("part", "other").alias("low"),
-                      F.greatest("part", "other").alias("high")))
-    keys = ["component", "low", "high"]
-    confirmed = (docs.join(placed, "doc_id").repartition(*keys).sortWithinPartitions(*keys)
-                 .mapInArrow(_compared(width, percent), "a long, b long"))
+    marked = sketches.join(firsts, "doc_id", "left_semi")
+    banded = marked.select("doc_id", F.explode("bands").alias("group"))
+    # Most similar documents meet in many bands; of bands with the same members one is enough.
+    meeting = (banded.groupBy("group").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
+                                           F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+               .filter("most > least").groupBy("n", "least", "most", "members").agg(F.min("group").alias("group")).select("group"))
+    met = in_parts(stored(banded.join(meeting, "group"), "band-members"), 1, PART_SKETCHES)
+    likely = _linked_within(met.join(marked.select("doc_id", "marks"), "doc_id"), _likely_links(percent / 100 - LENIENCE))
+    candidates = connected_components(likely)
+
+    grouped = candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).join(firsts, "doc_id")
+    placed = in_parts(grouped, F.col("size"), part_shingles)
+    confirmed = _linked_within(docs.join(placed, "doc_id"), _exact_links(width, percent))
     found = connected_components(confirmed)
 
-    classes = (classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
-               .select("set_key", F.coalesce("component", "first_id").alias("component")))
-    return (sketches.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
+    classes = stored(classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
+                     .select("set_key", "copies", F.coalesce("component", "first_id").alias("component")), "set-classes")
+    return (with_classes(sketches.select("doc_id", "n_shingles", "set_key"), classes, "set_key")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
