@@ -1,7 +1,7 @@
-"""Exact search for the k largest inner products with a pair of cover trees.
+"""Exact search for the k largest inner products with pairs of cover trees.
 
-Vectors are dealt into shards and queries into blocks; a task searches one block in one shard, and a last step keeps
-the best of all shards.  Both sides are indexed by cover trees, whose nodes have a centre and a radius that covers
+Vectors lie in shards of neighbours, and queries are sent to them: first to their own shard, whose k-th best score every other shard must be able to
+beat, then to those that can.  In a task both sides are indexed by cover trees, whose nodes have a centre and a radius that covers
 all vectors below.  Two nodes bound every product between their vectors; a pair is left out when that bound is below the worst
 k-th score so far among the node's queries.
 """
@@ -11,16 +11,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-#: Vectors per shard, queries per block, vectors in a leaf of a tree, and how much smaller radii get per level.
-SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS, SHRINK = 16_384, 4_096, 256, 0.7
+from logsift.llm.storage import stored
+from logsift.llm.vector_shards import NONE, SHARD_ROWS, in_shards, matrix, products, sent, sound, streamed, whole_numbers
 
-#: Stands for no score; its negative is an integer too.
-NONE = -(1 << 62)
+#: Queries that search a shard together, vectors in a leaf of a tree, and how much smaller radii get per level.
+BLOCK_ROWS, LEAF_ROWS, SHRINK = 4_096, 256, 0.7
 
 
 @dataclass
@@ -57,39 +57,41 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None, leaf_rows: i
     return node
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-           k: int) -> tuple[np.ndarray, np.ndarray]:
+def search(queries: np.ndarray, query_ids: np.ndarray, tree: Node, vectors: np.ndarray, ids: np.ndarray, k: int,
+           floor: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of each query's ``k`` best vectors, ties to the smaller id, never the query itself.
 
-    Where there are fewer, scores are ``NONE``.  Products are exact: vectors hold integers whose products stay below 2**53.
+    ``tree`` is the cover tree of ``vectors``.  Where there are fewer, or they score less than the query's ``floor``, scores are ``NONE``.
     """
     best = np.full((len(queries), k), NONE)
     names = np.full((len(queries), k), np.iinfo(np.int64).max)
+    floor = np.full(len(queries), NONE) if floor is None else floor
     if not len(queries) or not len(vectors):
         return best, names
 
-    def compare(q: Node, v: Node) -> None:
-        products = (queries[q.rows] @ vectors[v.rows].T).astype(np.int64)
+    def compare(rows: np.ndarray, v: Node) -> None:
+        scores = products(queries[rows], vectors[v.rows])
         own = ids[v.rows]
-        products[query_ids[q.rows][:, None] == own] = NONE
+        scores[query_ids[rows][:, None] == own] = NONE
         take = min(k, len(own))
-        floor = -np.partition(-products, take - 1, axis=1)[:, take - 1]
-        for i, row in enumerate(q.rows):
-            near = np.flatnonzero((products[i] >= max(floor[i], best[row, -1])) & (products[i] > NONE))
+        least = np.partition(scores, len(own) - take, axis=1)[:, len(own) - take]
+        for i, row in enumerate(rows):
+            near = np.flatnonzero((scores[i] >= max(least[i], best[row, -1], floor[row])) & (scores[i] > NONE))
             if len(near):
-                scores, found = np.r_[best[row], products[i, near]], np.r_[names[row], own[near]]
-                order = np.lexsort([found, -scores.astype(np.float64)])[:k]
-                best[row], names[row] = scores[order], found[order]
+                both, found = np.r_[best[row], scores[i, near]], np.r_[names[row], own[near]]
+                order = np.lexsort([found, -both])[:k]
+                best[row], names[row] = both[order], found[order]
 
     def bound(q: Node, v: Node) -> float:
         a, b = np.linalg.norm(q.centre), np.linalg.norm(v.centre)
-        return float(q.centre @ v.centre) + a * v.radius + b * q.radius + q.radius * v.radius + 1e-3
+        return float(q.centre @ v.centre) + a * v.radius + b * q.radius + q.radius * v.radius + 1e-3 + 1e-9 * a * b
 
     def visit(q: Node, v: Node) -> None:
-        if bound(q, v) < best[q.rows, -1].min():
+        if bound(q, v) < np.maximum(best[q.rows, -1], floor[q.rows]).min():
             return
         if not q.children and not v.children:
-            compare(q, v)
+            for at in range(0, len(q.rows), LEAF_ROWS):
+                compare(q.rows[at:at + LEAF_ROWS], v)
         elif q.children and (not v.children or q.radius > v.radius):
             for child in q.children:
                 visit(child, v)
@@ -97,10 +99,31 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
             for child in sorted(v.children, key=lambda c: -bound(q, c)):
                 visit(q, child)
 
-    visit(cover_tree(queries), cover_tree(vectors))
+    visit(cover_tree(queries), tree)
     return best, names
 
 
+def _searched(k: int):
+    """The best rows of a shard for every query that comes by."""
+    def work(rows: pa.Table):
+        width = rows.column("width")[0].as_py()
+        vectors, ids = matrix(rows.column("vector"), width), rows.column("vec_id").to_numpy()
+        order = np.lexsort((*vectors.T, ids))
+        same = (ids[order][1:] == ids[order][:-1]) & (vectors[order][1:] == vectors[order][:-1]).all(axis=1)
+        order = order[np.r_[True, ~same]]  # a repeated row counts once
+        vectors, ids = vectors[order], ids[order]
+        tree = cover_tree(vectors.astype(np.float64))
+
+        def visit(queries: pa.RecordBatch) -> pa.RecordBatch:
+            names = queries.column("vec_id").to_numpy()
+            scores, found = search(matrix(queries.column("vector"), width), names, tree, vectors, ids, k, queries.column("floor").fill_null(NONE).to_numpy())
+            some = scores.ravel() > NONE
+            return pa.RecordBatch.from_arrays([pa.array(np.repeat(names, k)[some]), pa.array(found.ravel()[some]), pa.array(scores.ravel()[some])],
+                                              names=["query_id", "vec_id", "score"])
+        return None, visit
+    return work
+
+
 def top_k(vectors: DataFrame, is_query: str, k: int = 5, levels: int = 256, shard_rows: int = SHARD_ROWS,
           block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each row that ``is_query`` selects, the ``k`` other rows of highest score.
@@ -110,28 +133,18 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, levels: int = 256, shar
     part, nor do those without ``vec_id``; vectors of different lengths are never compared.  Of equal rows with one ``vec_id``
     one counts; different vectors under one ``vec_id`` are never matches of each other, and share one list of matches.
     """
-    spread = F.transform("embedding", lambda x: F.floor(x.cast("double") * levels))
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (vectors.filter("vec_id IS NOT NULL AND embedding IS NOT NULL").filter(sound)
-            .select("vec_id", spread.alias("vector"), F.expr(is_query).alias("asks")).distinct()
-            .withColumn("width", F.size("vector")))
-    total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-asking // block_rows))
-    shard, block = (F.pmod(F.xxhash64("vec_id", F.lit(name)), F.lit(n).cast("long"))
-                    for name, n in (("shard", shards), ("block", blocks)))
-    data = rows.withColumn("shard", shard).withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))
-    asked = (rows.filter("asks").withColumn("block", block)
-             .withColumn("shard", F.explode(F.expr(f"sequence(0L, {shards - 1}L)"))))
-
-    def best(queries: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(shard):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
-        scores, ids = search(np.stack(queries.vector).astype(np.float64), queries.vec_id.to_numpy(),
-                             np.stack(shard.vector).astype(np.float64), shard.vec_id.to_numpy(), k)
-        found = pd.DataFrame({"query_id": np.repeat(queries.vec_id.to_numpy(), k), "vec_id": ids.ravel(), "score": scores.ravel()})
-        return found[found.score > NONE]
-
-    found = (asked.groupBy("width", "shard", "block").cogroup(data.groupBy("width", "shard", "block"))
-             .applyInPandas(best, "query_id long, vec_id long, score long"))
+    rows = vectors.filter("vec_id IS NOT NULL").filter(sound()).select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.lit("").alias("cluster"), whole_numbers("embedding", levels).alias("vector"),
+        F.coalesce(F.expr(is_query), F.lit(False)).alias("asks"))
+    placed, shards = in_shards(rows, shard_rows)
+    residents = placed.select("vec_id", "width", "vector", "shard")
+    asked = placed.filter("asks").distinct().withColumn("floor", F.lit(None).cast("long")).withColumn("ceiling", F.lit(None).cast("long"))
+    found = "query_id long, vec_id long, score long"
+    home = stored(streamed(residents, asked, _searched(k), found, block_rows), "matches-at-home")
+    reached = (home.distinct().groupBy("query_id").agg(F.count_distinct("vec_id").alias("n"), F.min("score").alias("least"))
+               .filter(F.col("n") >= k).select(F.col("query_id").alias("vec_id"), "least"))
+    seeking = asked.join(reached, "vec_id", "left").withColumn("floor", F.col("least")).drop("least")
+    away = streamed(residents, sent(seeking, shards, same_cluster=True), _searched(k), found, block_rows)
+    best = home.unionByName(away).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", order).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.withColumn("rank", order).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

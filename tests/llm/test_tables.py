@@ -117,6 +117,25 @@ def test_top_k_of_odd_vectors_in_small_shards(spark, monkeypatch):
     assert dual_tree.top_k(table.filter("vec_id < 3"), "vec_id % 50 = 0").count() == 2
 
 
+def test_far_shards_are_not_searched(spark, monkeypatch):
+    """Each vector lies in one shard, and queries go only to shards that may hold a match: here those of their own cluster."""
+    draw = np.random.default_rng(12)
+    rows = [(i, (np.eye(8)[i % 8] * 20 + draw.normal(size=8) * 0.1).tolist()) for i in range(4000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    moved = []
+    real = dual_tree.streamed
+
+    def watched(residents, visitors, *rest):
+        moved.append((residents.count(), visitors.count()))
+        return real(residents, visitors, *rest)
+
+    monkeypatch.setattr(dual_tree, "streamed", watched)
+    got = dual_tree.top_k(table, "vec_id % 10 = 0", shard_rows=250).collect()
+    assert {(r.query_id, r.rank) for r in got} == {(q, k) for q in range(0, 4000, 10) for k in range(1, 6)}
+    assert all(r.vec_id % 8 == r.query_id % 8 for r in got)
+    assert moved[0] == (4000, 400) and moved[1][0] == 4000 and moved[1][1] <= 400 * 3
+
+
 def test_conversations_on_tables(spark, tables, rows_of):
     want = defaultdict(list)
     for conv, turn, role, text in rows_of(tables, "conversations", "conv_id", "turn", "role", "text"):
