@@ -11,7 +11,9 @@ from logsift.functions.labels import proxy_label
 from logsift.functions.timestamps import floor_minute
 from logsift.operators import features as feat
 from logsift.operators.cleaning import drop_duplicates, log_fields
+from logsift.operators.delivery import delivery_by_host_and_day
 from logsift.operators.login_failures import FAILURE, SUCCESS, logins_after_failures
+from logsift.operators.new_addresses import logins_from_new_addresses
 from logsift.session import fresh_output_dir
 from logsift.sources.tables import read_table
 
@@ -143,6 +145,22 @@ def suspicious_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logins_after_failures(feat.with_address(feat.with_time_parts(logins)))
 
 
+def new_address_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful logins from an address that the account never logged in from before: possibly stolen credentials.
+
+    A line delivered several times counts once.
+    """
+    logs = _log(spark, tables_dir)
+    logins = drop_duplicates(logs.where(F.col("event") == SUCCESS), log_fields(logs), ["line_id"])
+    return logins_from_new_addresses(feat.with_address(feat.with_time_parts(logins)))
+
+
+def log_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and day, the lines that came late, twice or without a readable time, and days without any."""
+    logs = _log(spark, tables_dir)
+    return delivery_by_host_and_day(feat.with_time_parts(logs), logs)
+
+
 def burst_sessions(rows: DataFrame, gap_seconds: int = 600) -> DataFrame:
     """Per address, maximal runs of lines whose gaps to the previous line are at most ``gap_seconds``.
 

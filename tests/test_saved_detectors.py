@@ -17,12 +17,15 @@ from tests.compare import same_as_sql
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql_name,key,rel", [
-    (features.suspicious_logins, "logins_after_failures", "line_id", 0),
-    (detector_checks.score_with_saved_detector, "saved_detector_scores", "line_id", 1e-9),
-    (detector_checks.compare_saved_detectors, "compare_saved_detectors", "folder", 1e-6)], ids=lambda x: x if isinstance(x, str) else "")
+    (features.suspicious_logins, "logins_after_failures", ["line_id"], 0),
+    (features.new_address_logins, "new_address_logins", ["line_id"], 1e-9),
+    (features.log_delivery_report, "log_delivery_report", ["source", "date"], 1e-9),
+    (detector_checks.detector_drift, "detector_drift", ["week_start", "term_id"], 1e-6),
+    (detector_checks.score_with_saved_detector, "saved_detector_scores", ["line_id"], 1e-9),
+    (detector_checks.compare_saved_detectors, "compare_saved_detectors", ["folder"], 1e-6)], ids=lambda x: x if isinstance(x, str) else "")
 def test_job_matches_sql(spark, data_root, folder, job, sql_name, key, rel):
     tables = str(data_root / folder)
-    assert len(same_as_sql(job(spark, tables), tables, load_sql("logsift.plans", sql_name), [key], rel))
+    assert len(same_as_sql(job(spark, tables), tables, load_sql("logsift.plans", sql_name), key, rel))
 
 
 def test_saved_detectors_by_hand(spark):
