@@ -51,22 +51,29 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def _power(base: int, prime: int, n: int) -> np.ndarray:
     """``base**k`` modulo ``prime`` for all ``k`` below ``n``."""
-    known = _powers.get((base, prime), np.ones(1, np.uint64))
-    while len(known) < n:
-        step = np.uint64(pow(base, len(known), prime))
-        known = np.concatenate([known, known * step % np.uint64(prime)])
-    if len(known) <= 2 * SLICE_BYTES + 2:  # those of longer texts are computed again
-        _powers[base, prime] = known
+    known = _powers.get((base, prime))
+    if known is None or len(known) < n:
+        known = np.ones(max(n, SLICE_BYTES + 2), np.uint32)
+        done = 1
+        while done < len(known):
+            more = known[done:2 * done]
+            more[:] = known[:len(more)] * np.uint64(pow(base, done, prime)) % np.uint64(prime)
+            done *= 2
+        if n <= SLICE_BYTES + 2:  # those of longer texts are computed again
+            _powers[base, prime] = known
     return known[:n]
 
 
 def _polynomials(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """One number for each range of bytes, which does not depend on where it lies."""
     out = np.zeros(len(starts), np.uint64)
-    values, sums = data.astype(np.uint64) + np.uint64(1), np.zeros(len(data) + 1, np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
     for prime, base in _FIELDS:
-        p = np.uint64(prime)
-        np.cumsum(values * _power(base, prime, len(data)) % p, out=sums[1:])
+        p, terms = np.uint64(prime), sums[1:]
+        np.add(data, np.uint64(1), out=terms)
+        terms *= _power(base, prime, len(data))
+        terms %= p
+        np.cumsum(terms, out=terms)
         out = out << np.uint64(31) | (sums[stops] - sums[starts]) % p * _power(pow(base, -1, prime), prime, len(data) + 1)[starts] % p
     return out
 
