@@ -128,6 +128,15 @@ def metrics_frame(spark: SparkSession, metrics: dict) -> DataFrame:
     return spark.createDataFrame([row], METRICS_SCHEMA)
 
 
+def save_run(spark: SparkSession, model: PipelineModel | None, metrics: dict, out_dir: str) -> None:
+    """Write the detector, if there is one, to ``out_dir/model`` and the metrics document to ``out_dir/metrics`` as JSON."""
+    if model is not None:
+        model.write().overwrite().save(f"{out_dir}/model")
+    spark.createDataFrame([(json.dumps(metrics, indent=2),)], "value string") \
+        .coalesce(1).write.mode("overwrite").text(f"{out_dir}/metrics")
+    log.info("model and metrics written to %s", out_dir)
+
+
 def train_baseline(features_df: DataFrame, key_cols: Sequence[str], label_col: str | None = "label",
                    seed: int = 42, test_size: float = 0.25, cv: int = 5,
                    out_dir: str | None = None) -> tuple[object, dict]:
@@ -150,8 +159,5 @@ def train_baseline(features_df: DataFrame, key_cols: Sequence[str], label_col: s
     scored = score(model, test)
     metrics = evaluate(scored, oof, label, features, n_train)
     if out_dir:
-        model.write().overwrite().save(f"{out_dir}/model")
-        spark.createDataFrame([(json.dumps(metrics, indent=2),)], "value string") \
-            .coalesce(1).write.mode("overwrite").text(f"{out_dir}/metrics")
-        log.info("model and metrics written to %s", out_dir)
+        save_run(spark, model, metrics, out_dir)
     return model, metrics

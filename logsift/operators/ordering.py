@@ -51,13 +51,14 @@ def running_totals(
     bucket: Column | None = None,
     blocks: int | None = None,
     position_col: str = "_pos",
+    max_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the 0-based position of each row in its group and inclusive running sums.
+    """Add the 0-based position of each row in its group, inclusive running sums and maxima.
 
     ``order_cols`` must order the rows of a group totally (end with a unique
     key).  For every ``c`` in ``sum_cols`` a column ``cum_<c>`` holds the
     sum of ``c`` over the rows of the group up to and including the current
-    one.  ``bucket``, if given, must never decrease along the order.
+    one; for every ``c`` in ``max_cols``, ``max_<c>`` holds their greatest value, null where there is none.  ``bucket``, if given, must never decrease along the order.
     """
     group_cols = list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
@@ -70,8 +71,11 @@ def running_totals(
     local = ranged.withColumn("_lpos", F.row_number().over(in_block) - 1)
     for c in sum_cols:
         local = local.withColumn(f"_lcum_{c}", F.sum(c).over(upto))
+    for c in max_cols:
+        local = local.withColumn(f"_lmax_{c}", F.max(c).over(upto))
 
-    block_aggs = [F.count(F.lit(1)).alias("_bn")] + [F.sum(c).alias(f"_bs_{c}") for c in sum_cols]
+    block_aggs = [F.count(F.lit(1)).alias("_bn"), *[F.sum(c).alias(f"_bs_{c}") for c in sum_cols],
+                  *[F.max(c).alias(f"_bm_{c}") for c in max_cols]]
     totals = ranged.groupBy(_BLOCK, *group_cols).agg(*block_aggs)
     before = (Window.partitionBy(*group_cols).orderBy(_BLOCK)
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -79,12 +83,15 @@ def running_totals(
         _BLOCK, *group_cols,
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_bs_{c}").over(before), F.lit(0)).alias(f"_boff_{c}") for c in sum_cols],
+        *[F.max(f"_bm_{c}").over(before).alias(f"_bmax_{c}") for c in max_cols],
     )
     joined = local.join(offsets, [_BLOCK, *group_cols], "inner")
     out = joined.withColumn(position_col, (F.col("_off") + F.col("_lpos")).cast("long"))
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_boff_{c}") + F.col(f"_lcum_{c}"))
-    return out.select(*df.columns, position_col, *[f"cum_{c}" for c in sum_cols])
+    for c in max_cols:
+        out = out.withColumn(f"max_{c}", F.greatest(f"_bmax_{c}", f"_lmax_{c}"))
+    return out.select(*df.columns, position_col, *[f"cum_{c}" for c in sum_cols], *[f"max_{c}" for c in max_cols])
 
 
 def order_statistics(long_values: DataFrame, group_col: str, value_col: str,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.labels import proxy_label
 from logsift.functions.timestamps import floor_minute
+from logsift.operators import arrival
 from logsift.operators import features as feat
 from logsift.operators.cleaning import drop_duplicates, log_fields
 from logsift.operators.delivery import delivery_by_host_and_day
@@ -56,6 +57,11 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("line_id", "timestamp", "timestamp_parsed"))
 
 
+def arrival_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line's address features as known when the line arrived, so that a detector never learns from the future."""
+    return arrival.arrival_features(_log(spark, tables_dir))
+
+
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.address_time_features(_log(spark, tables_dir))
 
