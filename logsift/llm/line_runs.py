@@ -1,14 +1,15 @@
 """Drop lines that many documents repeat, with an index of line hashes kept as levelled sorted runs.
 
-Each batch of documents adds one run: a table sorted by line key, with the documents that hold the key and the largest of
-their ids.  When a level has ``fan_in`` runs they are merged into one run of the next level, so a corpus that
-grows batch by batch rewrites each key only as often as there are levels.  Lines are then dropped by joining each
-document's keys with what the runs say, taken together.
+Documents enter the index in batches, those with the largest ids first.  Each batch is joined with the runs: the keys that
+they lack form a run of its own, a table sorted by line key, with the documents that hold the key and the largest of their ids.
+So a key lies in one run only, beside the document that keeps its line.  Keys that the runs know are only counted on.  When a level has ``fan_in``
+runs they are merged into one run of the next level, so a corpus that grows batch by batch rewrites each key only as often as there are levels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -44,37 +45,54 @@ def _keyed(least: int):
 
 
 class LineRuns:
-    """The index: for each level, its runs of ``(line_key, docs, last_doc)``."""
+    """The index: for each level, its runs of ``(line_key, docs, last_doc)``; beside them, ``(line_key, docs)`` of keys met again."""
 
-    def __init__(self, fan_in: int = 4):
+    def __init__(self, fan_in: int = 3):
         self.fan_in = fan_in
         self.levels: list[list[DataFrame]] = [[]]
+        self.again: list[DataFrame] = []
 
     def add(self, held: DataFrame) -> None:
-        """Add a batch, given as ``(doc_id, line_key)``, as a run of its own, then merge full levels."""
-        self._put(0, held.groupBy("line_key").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_doc")))
+        """Add a batch, given as ``(doc_id, line_key)``; its ids are smaller than those of all batches before it."""
+        batch = held.groupBy("line_key").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_doc"))
+        if not any(self.levels):
+            self._put(0, stored(batch.sortWithinPartitions("line_key"), "line-run"))
+            return
+        known = self._all_runs().select("line_key", F.lit(True).alias("known"))
+        marked = stored(batch.join(known, "line_key", "left").sortWithinPartitions("line_key"), "line-run")
+        self.again.append(marked.filter("known").select("line_key", "docs"))
+        self._put(0, marked.filter("known IS NULL").drop("known"))
 
     def _put(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(stored(run.sortWithinPartitions("line_key"), f"line-run-{level}"))
+        self.levels[level].append(run)
         if len(self.levels[level]) == self.fan_in:
-            merged = self._merged(self.levels[level])
+            merged = reduce(DataFrame.unionByName, self.levels[level]).repartition("line_key").sortWithinPartitions("line_key")
             self.levels[level] = []
-            self._put(level + 1, merged)
+            self._put(level + 1, stored(merged, f"line-run-{level + 1}"))
 
-    @staticmethod
-    def _merged(runs: Iterable[DataFrame]) -> DataFrame:
-        first, *rest = runs
-        for run in rest:
-            first = first.unionByName(run)
-        return first.groupBy("line_key").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
+    def _all_runs(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, [run for level in self.levels for run in level])
 
     def repeated(self, least_docs: int) -> DataFrame:
         """``(line_key, last_doc)`` of all keys that at least ``least_docs`` documents hold."""
-        runs = [run for level in self.levels for run in level]
-        table = runs[0] if len(runs) == 1 else self._merged(runs)
-        return table.filter(F.col("docs") >= least_docs).select("line_key", "last_doc")
+        runs = self._all_runs()
+        if self.again:
+            more = reduce(DataFrame.unionByName, self.again).groupBy("line_key").agg(F.sum("docs").alias("more"))
+            runs = runs.join(more, "line_key", "left").withColumn("docs", F.col("docs") + F.coalesce("more", F.lit(0)))
+        return runs.filter(F.col("docs") >= least_docs).select("line_key", "last_doc")
+
+
+def _in_falling_order(held: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """``held`` in up to ``batches`` parts of about equal size, the largest ``doc_id`` first; rows without one come last."""
+    doc = F.col("doc_id")
+    cuts = held.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)
+    above = None
+    for cut in sorted({int(c) for c in cuts}, reverse=True):
+        yield held.filter(doc >= cut if above is None else (doc >= cut) & (doc < above))
+        above = cut
+    yield held if above is None else held.filter((doc < above) | doc.isNull())
 
 
 def _without(least: int, keep: list[str]):
@@ -101,7 +119,7 @@ def _without(least: int, keep: list[str]):
 
 
 def drop_repeated_lines(docs: DataFrame, least_docs: int = 3, least_chars: int = 20, batches: int = 4,
-                        fan_in: int = 4) -> DataFrame:
+                        fan_in: int = 3) -> DataFrame:
     """``docs`` without the lines that at least ``least_docs`` of them hold, except in the largest ``doc_id`` with the line.
 
     Lines end at ``\\n``.  They are compared without outer white space and with A-Z lower-cased; those of fewer than
@@ -114,9 +132,8 @@ def drop_repeated_lines(docs: DataFrame, least_docs: int = 3, least_chars: int =
     held = stored(docs.select("doc_id", "text").mapInArrow(_keyed(least_chars), "doc_id long, line_key binary"),
                   "line-keys")
     runs = LineRuns(fan_in)
-    batch = F.pmod(F.xxhash64("doc_id", F.lit("batch")), F.lit(batches))
-    for k in range(batches):
-        runs.add(held.filter(batch == k))
+    for batch in _in_falling_order(held, batches):
+        runs.add(batch)
     drop = (held.join(runs.repeated(least_docs), "line_key").filter("doc_id < last_doc")
             .groupBy("doc_id").agg(F.collect_set("line_key").alias("repeated_keys")))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

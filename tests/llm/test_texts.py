@@ -44,6 +44,20 @@ def test_repeated_lines_of_odd_texts(documents):
     assert line_runs.drop_repeated_lines(documents([])).count() == 0
 
 
+def test_each_line_key_lies_in_one_run(spark):
+    # Made-up keys: "a" is held by all documents, "b" by the two smallest, each other one by one document.
+    held = [(d, k.encode()) for d in range(12) for k in ("a", f"own {d}", *("b" * (d < 2)))]
+    table = spark.createDataFrame([*held, (None, b"a"), (None, b"b")], "doc_id long, line_key binary")
+    index, sizes = line_runs.LineRuns(fan_in=2), []
+    for batch in line_runs._in_falling_order(table, 5):
+        sizes.append(batch.count())
+        index.add(batch)
+        keys = [bytes(r.line_key) for level in index.levels for run in level for r in run.collect()]
+        assert len(keys) == len(set(keys))
+    assert len(sizes) == 5 and sum(sizes) == table.count() and len(index.levels) == 3
+    assert {(bytes(r.line_key), r.last_doc) for r in index.repeated(3).collect()} == {(b"a", 11), (b"b", 1)}
+
+
 def test_near_duplicates_on_tables(spark, tables, rows_of):
     want = brute.near_groups(rows_of(tables, "documents", "doc_id", "text"), 4)
     got = pairs(queries.near_duplicate_documents(spark, tables), "doc_id", "n_shingles", "component_id", "kept")
