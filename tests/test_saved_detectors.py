@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsift.operators import features as feat
+from logsift.operators import saved_detectors
 from logsift.operators.login_failures import logins_after_failures
 from logsift.operators.ordering import order_statistics
 from logsift.operators.saved_detectors import evaluate_saved, score_with_saved
@@ -46,6 +47,12 @@ def test_saved_detectors_by_hand(spark):
     assert evaluate_saved(rows, table.limit(0)).count() == 0
 
 
+def test_ranges_of_scores_do_not_change_the_metrics(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(saved_detectors, "_ROWS_PER_RANGE", 100)
+    got = detector_checks.compare_saved_detectors(spark, sf0001)
+    assert len(same_as_sql(got, sf0001, load_sql("logsift.plans", "compare_saved_detectors"), ["folder"], 1e-6))
+
+
 def test_weeks_do_not_see_each_other(spark, sf0001):
     logs = spark.read.parquet(f"{sf0001}/auth_events.parquet")
     weekly = detector_checks.weekly_features(logs)
