@@ -6,9 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 from functools import reduce
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +22,7 @@ from pyspark.sql.types import (
 from logsift.operators import metrics as mt
 from logsift.operators.ordering import materialise as _materialise
 from logsift.operators.sampling import stratified_kfold, stratified_split
-from logsift.operators.training import fit_detector, pick_numeric_features, score, training_label
+from logsift.operators.training import fit_detector, fit_detectors, pick_numeric_features, score, training_label
 
 log = logging.getLogger(__name__)
 
@@ -63,21 +61,12 @@ def out_of_fold_scores(train: DataFrame, features: Sequence[str], label: str, k:
     """Score every training row with a detector refitted on the other folds.
 
     ``train`` must hold ``_row_key``.  Scaler, class weights and penalty are
-    refitted within each fold.  The k fits run side by side, each as
-    distributed jobs over the cached fold table, so small passes of one fill the gaps of the others.
+    refitted within each fold; all fits share their passes over the rows.
     """
-    folded = stratified_kfold(train, KEY, label, k, seed).persist()
-    try:
-        def fit(fold: int) -> PipelineModel:
-            return fit_detector(folded.where(F.col("fold") != fold), features, label)
-
-        folded.count()  # fill the cache once, before all fits read it
-        with ThreadPool(k) as pool:
-            models = pool.map(inheritable_thread_target(folded.sparkSession)(fit), range(k))
-        parts = [score(model, folded.where(F.col("fold") == f)) for f, model in enumerate(models)]
-        return _materialise(reduce(DataFrame.unionByName, parts))
-    finally:
-        folded.unpersist()
+    folded = _materialise(stratified_kfold(train, KEY, label, k, seed))
+    models = fit_detectors(folded, features, label, "fold", range(k))
+    parts = [score(model, folded.where(F.col("fold") == f)) for f, model in enumerate(models)]
+    return _materialise(reduce(DataFrame.unionByName, parts))
 
 
 def _report_value(row) -> dict:

@@ -23,6 +23,7 @@ from logsift.operators.baseline import (
 )
 from logsift.operators.training import (
     BASELINE_FEATURES,
+    PROXY_LABEL,
     fit_detector,
     model_terms,
     pick_numeric_features,
@@ -221,7 +222,9 @@ def baseline_run(spark: SparkSession, tables_dir: str, label_col: str = "label",
     The detector and the metrics document are written to ``out_dir``, a new folder by default.
     """
     target = out_dir or fresh_output_dir(spark, "baseline")
-    rows = materialise(feat.feature_table(_log(spark, tables_dir)))
+    rows = feat.feature_table(_log(spark, tables_dir))
+    used = {"line_id", "event", PROXY_LABEL, label_col, *BASELINE_FEATURES}
+    rows = materialise(rows.select(*[c for c in rows.columns if c in used]))
     _, m = train_baseline(rows, ["line_id"], label_col, seed=seed, out_dir=target)
     report = [(name, None, None, r, m["n_test"]) if name == "accuracy" else
               (name, r["precision"], r["recall"], r["f1-score"], int(r["support"]))

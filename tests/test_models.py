@@ -11,7 +11,7 @@ from logsift.operators import sampling as smp
 from logsift.operators import sketches as sk
 from logsift.operators import synthetic as syn
 from logsift.operators.features import with_address
-from logsift.operators.training import BASELINE_FEATURES, fit_detector, model_terms, scaling_stats, score
+from logsift.operators.training import BASELINE_FEATURES, fit_detector, fit_detectors, model_terms, scaling_stats, score
 from logsift.plans import detection
 from tests.compare import duck
 
@@ -110,6 +110,29 @@ def test_balanced_fit_matches_newton_solution(spark):
     assert np.abs(got - beta).max() < 1e-5
 
 
+def test_detectors_of_all_folds_share_few_passes(spark):
+    """Each equals the detector fitted on the other folds alone."""
+    feats = ["x0", "x1", "x2", "x3", "x4"]
+    df = syn.synthetic_classification(spark, 3000, seed=4).withColumn("fold", (F.col("point_id") % 5).cast("int")).cache()
+    spark.sparkContext.setJobGroup("fits", "fits of five folds")
+    try:
+        models = fit_detectors(df, feats, "label", "fold", range(5))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("fits")) <= 15
+    for k in (0, 4):
+        alone = model_terms(fit_detector(df.where(F.col("fold") != k), feats, "label"), feats)
+        assert [c for *_, c in model_terms(models[k], feats)] == pytest.approx([c for *_, c in alone], abs=1e-8)
+    df.unpersist()
+
+
+def test_detector_of_one_class_is_sure_of_it(spark):
+    df = spark.createDataFrame([(float(i), 0.1, 0) for i in range(20)], "a double, b double, label int")
+    for label in (0, 1):
+        rows = df.withColumn("label", F.lit(label))
+        assert {r.score for r in score(fit_detector(rows, ["a", "b"], "label"), rows).collect()} == {float(label)}
+
+
 def test_saved_detector_scores_the_same(spark, tmp_path):
     df = syn.synthetic_classification(spark, 3000, seed=2)
     model = fit_detector(df, ["x0", "x1", "x2", "x3", "x4"], "label")
