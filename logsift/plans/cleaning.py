@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from logsift.operators import cleaning as cl
 from logsift.operators.features import with_time_parts
+from logsift.operators.ordering import materialise
 from logsift.plans.recording import ShapeRecorder, write_parquet
-from logsift.session import fresh_output_dir
+from logsift.session import fresh_output_dir, shuffles_for
 from logsift.sources.tables import read_table
 
 LOG_TABLE = "auth_events"
@@ -29,7 +30,8 @@ def clean_events(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     target = out_dir or fresh_output_dir(spark, "clean_events")
     rec = ShapeRecorder()
     logs = rec.record("before", _log(spark, tables_dir))
-    result = rec.record("after", write_parquet(clean_log_table(logs), f"{target}/cleaned"))
+    with shuffles_for(spark, rec.shapes()["before"]["rows"]):
+        result = rec.record("after", write_parquet(clean_log_table(logs), f"{target}/cleaned"))
     rec.save(spark, f"{target}/shapes")
     return result
 
@@ -58,15 +60,17 @@ def drop_bad_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first line (smallest line_id) of every group of equal log fields."""
+    """The first line (smallest line_id) of every group of equal log fields, written to a new folder."""
     logs = _log(spark, tables_dir)
-    return cl.drop_duplicates(logs, cl.log_fields(logs), ["line_id"])
+    with shuffles_for(spark, logs.count()):
+        return write_parquet(cl.drop_duplicates(logs, cl.log_fields(logs), ["line_id"]), fresh_output_dir(spark, "drop_duplicates"))
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """rows, groups of equal log fields, and duplicates = rows - groups."""
     logs = _log(spark, tables_dir)
-    return cl.duplicate_count(logs, cl.log_fields(logs))
+    with shuffles_for(spark, logs.count()):
+        return materialise(cl.duplicate_count(logs, cl.log_fields(logs)))
 
 
 def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
