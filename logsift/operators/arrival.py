@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from logsift.functions.timestamps import MICROS_PER_SECOND
 from logsift.operators.features import with_address, with_time_parts
 from logsift.operators.ordering import materialise, running_totals
+from logsift.session import shuffles_for
 
 #: What is known of a line when it arrives, in output order.
 ARRIVAL_COLUMNS = ["ip_clean", "is_valid_ipv4", "hour", "weekday", "is_weekend", "count_per_ip", "unique_users_per_ip",
@@ -76,7 +77,11 @@ def arrival_features(logs: DataFrame, window_seconds: int = 600, block_bits: int
     ``logs`` holds ``line_id`` (unique), ``timestamp, ip, user``.  Lines without a readable time count towards their address alone.
     A block holds 2 to the power of ``block_bits`` arrivals of an address.
     """
-    span = window_seconds * MICROS_PER_SECOND
+    with shuffles_for(logs.sparkSession, logs.count()):
+        return materialise(_arrival_features(logs, window_seconds * MICROS_PER_SECOND, block_bits))
+
+
+def _arrival_features(logs: DataFrame, span: int, block_bits: int) -> DataFrame:
     known = materialise(with_address(with_time_parts(logs.select("line_id", "timestamp", "ip", "user"))).select(
         "line_id", "user", "ip_clean", "is_valid_ipv4", "hour", "weekday", "is_weekend", F.unix_micros("timestamp_parsed").alias("_us")))
     firsts = (known.where(F.col("user").isNotNull()).groupBy("ip_clean", "user").agg(F.min("line_id").alias("line_id"))

@@ -3,7 +3,8 @@
 import pytest
 
 from logsift import session
-from logsift.plans import cleaning
+from logsift.operators import arrival
+from logsift.plans import cleaning, features
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -12,6 +13,7 @@ PARTITIONS = "spark.sql.shuffle.partitions"
     (cleaning.drop_duplicates, cleaning, "write_parquet"),
     (cleaning.clean_events, cleaning, "write_parquet"),
     (cleaning.duplicate_count, cleaning, "materialise"),
+    (features.arrival_features, arrival, "materialise"),
 ])
 def test_partitions_grow_with_the_table(spark, sf0001, monkeypatch, job, module, step):
     seen, real = [], getattr(module, step)
