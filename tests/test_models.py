@@ -11,7 +11,7 @@ from logsift.operators import sampling as smp
 from logsift.operators import sketches as sk
 from logsift.operators import synthetic as syn
 from logsift.operators.features import with_address
-from logsift.operators.training import BASELINE_FEATURES, fit_detector, fit_detectors, model_terms, scaling_stats, score
+from logsift.operators.training import BASELINE_FEATURES, fit_detector, fit_detectors, model_terms, scaling_stats, score, score_left_out
 from logsift.plans import detection
 from tests.compare import duck
 
@@ -194,3 +194,13 @@ def test_sketch_error_bounds(spark, data_root, folder):
     for r in sk.approx_quantiles(values, "value").collect():
         ranks = np.nonzero(vals == r.estimate)[0]
         assert len(ranks) and min(abs(ranks - r.p * len(vals))) <= 0.01 * len(vals)
+
+
+def test_each_row_is_scored_by_the_detector_of_its_fold(spark):
+    feats = ["x0", "x1", "x2", "x3", "x4"]
+    df = syn.synthetic_classification(spark, 600, seed=6).withColumn("fold", (F.col("point_id") % 3).cast("int")).cache()
+    models = fit_detectors(df, feats, "label", "fold", range(3))
+    got = {r.point_id: (r.score, r.prediction) for r in score_left_out(models, df, "fold").collect()}
+    alone = {r.point_id: (r.score, r.prediction) for k in range(3) for r in score(models[k], df.where(F.col("fold") == k)).collect()}
+    assert got == alone and len(got) == 600
+    df.unpersist()
