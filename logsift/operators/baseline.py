@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +19,9 @@ from pyspark.sql.types import (
 )
 
 from logsift.operators import metrics as mt
-from logsift.operators.ordering import materialise as _materialise
+from logsift.operators.ordering import stored
 from logsift.operators.sampling import stratified_kfold, stratified_split
-from logsift.operators.training import fit_detector, fit_detectors, pick_numeric_features, score, training_label
+from logsift.operators.training import fit_detectors, pick_numeric_features, score, score_left_out, training_label
 
 log = logging.getLogger(__name__)
 
@@ -56,17 +55,24 @@ def with_row_key(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     return df.withColumn(KEY, F.concat_ws("\u0001", *[F.col(c).cast("string") for c in key_cols]))
 
 
+def _cross_validated(train: DataFrame, features: Sequence[str], label: str, k: int, seed: int,
+                     whole: bool) -> tuple[DataFrame, PipelineModel | None]:
+    """:func:`out_of_fold_scores` and, with ``whole``, the detector fitted on all of ``train`` in the same passes."""
+    folded = stored(stratified_kfold(train, KEY, label, k, seed))
+    models = fit_detectors(folded, features, label, "fold", [*range(k), *([-1] if whole else [])])
+    scored = stored(score_left_out(models[:k], folded, "fold").drop(*features))
+    return scored, models[k] if whole else None
+
+
 def out_of_fold_scores(train: DataFrame, features: Sequence[str], label: str, k: int = 5,
                        seed: int = 42) -> DataFrame:
     """Score every training row with a detector refitted on the other folds.
 
     ``train`` must hold ``_row_key``.  Scaler, class weights and penalty are
     refitted within each fold; all fits share their passes over the rows.
+    The features are left out of the result.
     """
-    folded = _materialise(stratified_kfold(train, KEY, label, k, seed))
-    models = fit_detectors(folded, features, label, "fold", range(k))
-    parts = [score(model, folded.where(F.col("fold") == f)) for f, model in enumerate(models)]
-    return _materialise(reduce(DataFrame.unionByName, parts))
+    return _cross_validated(train, features, label, k, seed, whole=False)[0]
 
 
 def _report_value(row) -> dict:
@@ -139,13 +145,12 @@ def train_baseline(features_df: DataFrame, key_cols: Sequence[str], label_col: s
     label, values = training_label(features_df, label_col)
     features = pick_numeric_features(features_df)
     data = with_row_key(features_df, key_cols).select(KEY, values.cast("int").alias(label), *features)
-    split = _materialise(stratified_split(data, KEY, label, test_size, seed))
+    split = stratified_split(data, KEY, label, test_size, seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    n_train = train.count()
-    oof = out_of_fold_scores(train, features, label, cv, seed)
-    model = fit_detector(train, features, label)
-    scored = score(model, test)
+    oof, model = _cross_validated(train, features, label, cv, seed, whole=True)
+    n_train = oof.count()
+    scored = stored(score(model, test).select(label, "score", "prediction"))
     metrics = evaluate(scored, oof, label, features, n_train)
     if out_dir:
         save_run(spark, model, metrics, out_dir)

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.operators.ordering import running_totals
+from logsift.operators.ordering import running_totals, stored
 
 
 def seeded_hash(seed: int, key: str) -> Column:
@@ -22,6 +22,10 @@ def seeded_hash(seed: int, key: str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
+#: Hash buckets are numbered from 0 up to this.
+_HASH_BUCKETS = 16 ** 4
+
+
 def _hash_bucket(h: Column) -> Column:
     return F.conv(F.substring(h, 1, 4), 16, 10).cast("long")
 
@@ -66,8 +70,8 @@ def stratified_quotas(counts: dict, test_size: float) -> dict:
     return base
 
 
-def _quota_column(label: str, quotas: dict) -> Column:
-    expr = F.lit(0)
+def _quota_column(label: str, quotas: dict, otherwise: int = 0) -> Column:
+    expr = F.lit(otherwise)
     for c, q in quotas.items():
         expr = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(expr)
     return expr
@@ -75,11 +79,23 @@ def _quota_column(label: str, quotas: dict) -> Column:
 
 def stratified_split(df: DataFrame, key: str, label: str, test_size: float = 0.25,
                      seed: int = 42) -> DataFrame:
-    """Add ``split`` keeping class shares, with exact per-class training quotas."""
-    quotas = stratified_quotas(class_counts(df, label), test_size)
-    ranked = rank_by_hash(df, key, seed, [label])
-    return (ranked.withColumn("split", F.when(F.col("_rank") < _quota_column(label, quotas), F.lit("train"))
-                              .otherwise(F.lit("test"))).drop("_rank"))
+    """Add ``split`` keeping class shares, with exact per-class training quotas.
+
+    The training rows of a class are the first in hash order.  Counts by hash bucket tell in which bucket the quota ends,
+    and only the rows of that bucket are put in order; all others are dealt where they lie.
+    """
+    rows = stored(df.withColumn("_b", _hash_bucket(seeded_hash(seed, key))))
+    quota = _quota_column(label, stratified_quotas(class_counts(rows, label), test_size))
+    so_far = Window.partitionBy(label).orderBy("_b")  # at most one row for each of 65,536 buckets
+    ends = (rows.where(F.col("_b").isNotNull()).groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_upto", F.sum("_n").over(so_far))
+            .where((F.col("_upto") > quota) & (F.col("_upto") - F.col("_n") <= quota))
+            .select(label, "_b", (quota - F.col("_upto") + F.col("_n")).alias("_left")).collect())
+    end, left = (_quota_column(label, {r[label]: r[c] for r in ends}, none) for c, none in (("_b", _HASH_BUCKETS), ("_left", 0)))
+    in_order = Window.partitionBy(label).orderBy(seeded_hash(seed, key), key)
+    last = rows.where(F.col("_b") == end).withColumn("_train", F.row_number().over(in_order) <= left)
+    dealt = rows.where((F.col("_b") != end) & F.col(label).isNotNull()).withColumn("_train", F.col("_b") < end).unionByName(last)
+    return dealt.select(*df.columns, F.when(F.col("_train"), F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 
 def stratified_kfold(df: DataFrame, key: str, label: str, k: int = 5, seed: int = 42) -> DataFrame:

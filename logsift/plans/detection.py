@@ -29,7 +29,7 @@ from logsift.operators.training import (
     pick_numeric_features,
     score,
 )
-from logsift.operators.ordering import materialise
+from logsift.operators.ordering import stored
 from logsift.plans.recording import write_parquet
 from logsift.session import fresh_output_dir
 from logsift.sources.tables import read_table
@@ -178,7 +178,7 @@ def _feature_rows(spark, tables_dir, columns=None):
     rows = feat.feature_table(_log(spark, tables_dir))
     if columns is not None:
         rows = rows.select(*columns)
-    return materialise(rows)
+    return stored(rows)
 
 
 def logreg_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = with_row_key(_feature_rows(spark, tables_dir, ["line_id", "label", *BASELINE_FEATURES]), ["line_id"])
     features = pick_numeric_features(rows, BASELINE_FEATURES)
     data = rows.select("line_id", KEY, "label", *features)
-    split = materialise(smp.stratified_split(data, KEY, "label", 0.25, 42))
+    split = smp.stratified_split(data, KEY, "label", 0.25, 42)
     train = split.where(F.col("split") == "train").drop("split")
     scored = oof_scores(train, features, "label", 5, 42)
     return scored.select("line_id", "fold", "label", "score")
@@ -215,6 +215,12 @@ def score_with_model(spark: SparkSession, tables_dir: str, model_dir: str | None
 
 # -- whole runs --------------------------------------------------------------------
 
+def _used_to_train(rows: DataFrame, label_col: str) -> DataFrame:
+    """The columns of the feature table that a baseline run reads."""
+    used = {"line_id", "event", PROXY_LABEL, label_col, *BASELINE_FEATURES}
+    return rows.select(*[c for c in rows.columns if c in used])
+
+
 def baseline_run(spark: SparkSession, tables_dir: str, label_col: str = "label", seed: int = 42,
                  out_dir: str | None = None) -> DataFrame:
     """One labelled baseline run as one row: the label used, sizes, test and cross-validated metrics, classification report.
@@ -223,8 +229,7 @@ def baseline_run(spark: SparkSession, tables_dir: str, label_col: str = "label",
     """
     target = out_dir or fresh_output_dir(spark, "baseline")
     rows = feat.feature_table(_log(spark, tables_dir))
-    used = {"line_id", "event", PROXY_LABEL, label_col, *BASELINE_FEATURES}
-    rows = materialise(rows.select(*[c for c in rows.columns if c in used]))
+    rows = stored(_used_to_train(rows, label_col))
     _, m = train_baseline(rows, ["line_id"], label_col, seed=seed, out_dir=target)
     report = [(name, None, None, r, m["n_test"]) if name == "accuracy" else
               (name, r["precision"], r["recall"], r["f1-score"], int(r["support"]))
@@ -244,7 +249,7 @@ def seed_sweep(spark: SparkSession, tables_dir: str, seeds=SWEEP_SEEDS, cv: int
                out_dir: str | None = None) -> DataFrame:
     """The labelled baseline once per seed; features are computed once and reused."""
     target = out_dir or fresh_output_dir(spark, "seed_sweep")
-    rows = write_parquet(feat.feature_table(_log(spark, tables_dir)), f"{target}/features")
+    rows = write_parquet(_used_to_train(feat.feature_table(_log(spark, tables_dir)), "label"), f"{target}/features")
     results = []
     for seed in seeds:
         try:

@@ -1,5 +1,9 @@
 """A seed that fails is recorded as failed and does not stop the other seeds."""
 
+from pyspark.sql import functions as F
+
+from logsift.operators import baseline
+from logsift.operators.training import fit_detectors
 from logsift.plans import detection
 
 
@@ -17,3 +21,16 @@ def test_failed_seed_does_not_stop_the_sweep(spark, sf0001, tmp_path, monkeypatc
     assert rows[7].status == "failed" and rows[7].n_train is None
     assert rows[42].status == "ok" and rows[42].n_train + rows[42].n_test == 2652
     assert (tmp_path / "sweep" / "seed=42" / "model").exists()
+
+
+def test_folds_and_final_detector_are_fitted_together(spark, monkeypatch):
+    fits = []
+
+    def recorded(train, features, label, fold, folds):
+        fits.append(list(folds))
+        return fit_detectors(train, features, label, fold, folds)
+
+    monkeypatch.setattr(baseline, "fit_detectors", recorded)
+    rows = spark.range(200).select("id", (F.col("id") % 24).alias("hour"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    _, metrics = baseline.train_baseline(rows, ["id"], "label", cv=3)
+    assert fits == [[0, 1, 2, -1]] and metrics["n_train"] == 150 and metrics["n_test"] == 50
