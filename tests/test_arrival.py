@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from logsift.operators import arrival
 from logsift.operators.anomalies import with_distance
 from logsift.operators.arrival import arrival_features
 from logsift.operators.training import BASELINE_FEATURES, score
@@ -33,6 +34,21 @@ def test_late_lines_count_from_their_arrival_on(spark):
     assert arrival_features(logs.limit(0)).count() == 0
 
 
+def test_addresses_with_few_lines_need_no_running_totals(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(arrival, "running_totals", None)
+    assert features.arrival_features(spark, sf0001).count() == 2652
+    with pytest.raises(TypeError):
+        arrival_features(spark.read.parquet(f"{sf0001}/auth_events.parquet"), block_bits=4)
+
+
+def test_other_columns_are_kept(spark, sf0001):
+    logs = spark.read.parquet(f"{sf0001}/auth_events.parquet")
+    for bits in (18, 4):
+        kept = arrival_features(logs, block_bits=bits, keep=["label", "source"])
+        assert kept.columns == ["line_id", "label", "source", *arrival.ARRIVAL_COLUMNS]
+        assert sorted(kept.select("line_id", "label", "source").collect()) == sorted(logs.select("line_id", "label", "source").collect())
+
+
 def test_last_line_of_an_address_knows_its_totals(spark, sf0001):
     known = features.arrival_features(spark, sf0001)
     last = known.groupBy("ip_clean").agg(F.max_by(F.struct("count_per_ip", "unique_users_per_ip"), "line_id").alias("t"))

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from logsift.operators import ordering
 from logsift.operators.ordering import order_statistics, running_totals
 
 
@@ -49,3 +50,11 @@ def test_order_statistics_match_pandas(spark, skewed):
     for g, part in pdf.groupby("g"):
         q = part["v"].quantile([0.25, 0.5, 0.75], interpolation="linear").tolist()
         assert [got[g].q0, got[g].q1, got[g].q2] == pytest.approx(q)
+
+
+@pytest.mark.parametrize("ranges", [10_000, 3])
+def test_value_at_a_position_is_found_by_counting(spark, monkeypatch, ranges):
+    monkeypatch.setattr(ordering, "_RANGES", ranges)
+    values = [-70_000_000_000, -5, -5, 0, 1, 7, 7, 7, 12_345, 90_000_000_000]
+    df = spark.createDataFrame([(v,) for v in reversed(values)], "v long")
+    assert [ordering.value_at(df, "v", i) for i in range(len(values))] == values
